@@ -202,7 +202,7 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: Sequence[str] | str,
         raise ValueError("salted_join supports 'inner' and 'left'")
     keys = _names(keys)
     s = skewed.withColumn("_salt", F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in skewed.columns]), F.lit(n)))
-    o = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).cast("long"))
+    o = other.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
     return s.join(o, keys + ["_salt"], how).drop("_salt")
 
 

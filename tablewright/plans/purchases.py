@@ -104,11 +104,11 @@ def customers_buying_all(purchases: DataFrame, required: list[str] = CORE_PRODUC
     """Relational division: customers with at least one row for every required code."""
     wanted = sorted(set(required))
     codes = purchases.select("customer_id", normalized_code("product_code").alias("code"))
+    # One shuffle on customer_id; distinct codes are combined map-side first.
     return (
         codes.where(F.col("code").isin(wanted))
-        .distinct()
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count_distinct("code").alias("n"))
         .where(F.col("n") == len(wanted))
         .select("customer_id")
     )
@@ -186,10 +186,10 @@ def qty_text_classes(purchases: DataFrame) -> DataFrame:
 
 def customer_products_concat(purchases: DataFrame) -> DataFrame:
     """Per customer, the distinct normalised products as sorted comma-separated text."""
-    pairs = purchases.select("customer_id", normalized_code("product_code").alias("code")).distinct()
-    return pairs.groupBy("customer_id").agg(
-        F.array_join(F.sort_array(F.collect_list("code")), ",").alias("products"),
-        F.count(F.lit(1)).alias("n_products"),
+    codes = purchases.select("customer_id", normalized_code("product_code").alias("code"))
+    # collect_set is merged map-side and its size is bounded by the product catalogue.
+    return codes.groupBy("customer_id").agg(F.sort_array(F.collect_set("code")).alias("_codes")).select(
+        "customer_id", F.array_join("_codes", ",").alias("products"), F.size("_codes").cast("long").alias("n_products")
     )
 
 

@@ -61,6 +61,14 @@ def folder_files(path: str, suffix: str = "") -> list[str]:
     )
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
