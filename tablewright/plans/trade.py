@@ -194,3 +194,123 @@ SELECT l_orderkey, l_linenumber,
        (l_extendedprice::DECIMAL(18,2) * l_discount::DECIMAL(18,2))::DECIMAL(38,4) AS discount_amount
 FROM lineitem
 """
+
+
+# Order and event reports built from the generic operators. ---------------------------------
+
+ORDER_STATUSES = ["F", "O", "P"]
+
+
+def order_rolling_monthly_average(orders: DataFrame, n: int = 3) -> DataFrame:
+    """Monthly order value (exact cents) and its mean with up to ``n - 1`` preceding months."""
+    from pyspark.sql import Window
+
+    monthly = orders.where(F.col("o_orderdate").isNotNull() & F.col("o_totalprice").isNotNull()).groupBy(
+        F.date_format("o_orderdate", "yyyy-MM").alias("month")
+    ).agg(F.sum(F.col("o_totalprice").cast("decimal(18,2)")).cast("decimal(18,2)").alias("total"))
+    w = Window.orderBy("month").rowsBetween(-(n - 1), 0)
+    return monthly.select("month", "total",
+                          (F.sum(F.col("total").cast("double")).over(w) / F.count(F.lit(1)).over(w)).alias("rolling_avg"))
+
+
+def order_priority_status_pivot(orders: DataFrame) -> DataFrame:
+    """Order counts per priority, one column per order status (known values: no discovery job)."""
+    from tablewright.operators.aggregates import pivot
+
+    p = pivot(orders, ["o_orderpriority"], "o_orderstatus", F.count(F.lit(1)), ORDER_STATUSES)
+    return p.select("o_orderpriority", *[F.coalesce(F.col(s), F.lit(0)).alias(f"status_{s}") for s in ORDER_STATUSES])
+
+
+def event_type_runs(events: DataFrame) -> DataFrame:
+    """Runs of consecutive events of one type per user, by time, event id, then type.
+
+    Runs are found per user with a window, so a user's events go to one task; users are
+    bounded by their own activity.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("user_id").orderBy("ts", "event_id", "event_type")
+    e = events.select("user_id", "ts", "event_id", "event_type")
+    prev = F.lag("event_type").over(w)
+    starts = e.withColumn("_start", F.when(F.row_number().over(w) == 1, 1)
+                          .when(~prev.eqNullSafe(F.col("event_type")), 1).otherwise(0))
+    runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("user_id", "_run").agg(
+        F.first("event_type").alias("event_type"), F.min_by("event_id", F.struct("ts", "event_id")).alias("first_event"),
+        F.max_by("event_id", F.struct("ts", "event_id")).alias("last_event"), F.count(F.lit(1)).alias("n_events"),
+    ).drop("_run")
+
+
+def lineitem_quantity_stats(lineitem: DataFrame) -> DataFrame:
+    """Count, sum, max, mean and population standard deviation of line quantities."""
+    from tablewright.operators.aggregates import global_stats
+
+    return global_stats(lineitem, "l_quantity")
+
+
+def user_first_last_event(events: DataFrame) -> DataFrame:
+    """Each user's first and last event type by time, event id breaking ties."""
+    from tablewright.operators.aggregates import first_last_by
+
+    return first_last_by(events.where(F.col("ts").isNotNull()), ["user_id"], "event_type", ["ts", "event_id"]).select(
+        "user_id", F.col("first").alias("first_type"), F.col("last").alias("last_type")
+    )
+
+
+def order_rolling_monthly_average_job(spark, data_dir):
+    return order_rolling_monthly_average(read_table(spark, data_dir, "orders"))
+
+
+def order_priority_status_pivot_job(spark, data_dir):
+    return order_priority_status_pivot(read_table(spark, data_dir, "orders"))
+
+
+def event_type_runs_job(spark, data_dir):
+    return event_type_runs(read_table(spark, data_dir, "events"))
+
+
+def lineitem_quantity_stats_job(spark, data_dir):
+    return lineitem_quantity_stats(read_table(spark, data_dir, "lineitem"))
+
+
+def user_first_last_event_job(spark, data_dir):
+    return user_first_last_event(read_table(spark, data_dir, "events"))
+
+
+ORDER_ROLLING_MONTHLY_AVERAGE_SQL = """
+WITH m AS (
+  SELECT strftime(o_orderdate, '%Y-%m') AS month, sum(o_totalprice::DECIMAL(18,2))::DECIMAL(18,2) AS total
+  FROM orders WHERE o_orderdate IS NOT NULL AND o_totalprice IS NOT NULL GROUP BY 1)
+SELECT month, total, avg(total::DOUBLE) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_avg
+FROM m
+"""
+
+ORDER_PRIORITY_STATUS_PIVOT_SQL = """
+SELECT o_orderpriority, count(*) FILTER (WHERE o_orderstatus = 'F') AS status_F,
+       count(*) FILTER (WHERE o_orderstatus = 'O') AS status_O, count(*) FILTER (WHERE o_orderstatus = 'P') AS status_P
+FROM orders GROUP BY o_orderpriority
+"""
+
+EVENT_TYPE_RUNS_SQL = """
+WITH s AS (
+  SELECT user_id, ts, event_id, event_type,
+         CASE WHEN row_number() OVER w = 1 OR lag(event_type) OVER w IS DISTINCT FROM event_type THEN 1 ELSE 0 END AS st
+  FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST, event_type NULLS FIRST)),
+r AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST, event_type NULLS FIRST
+                               ROWS UNBOUNDED PRECEDING) AS run FROM s)
+SELECT user_id, any_value(event_type) AS event_type, arg_min(event_id, (ts IS NOT NULL, ts, event_id)) AS first_event,
+       arg_max(event_id, (ts IS NOT NULL, ts, event_id)) AS last_event, count(*) AS n_events
+FROM r GROUP BY user_id, run
+"""
+
+LINEITEM_QUANTITY_STATS_SQL = """
+SELECT count(l_quantity) AS n, sum(l_quantity) AS total, max(l_quantity) AS max, avg(l_quantity) AS mean,
+       stddev_pop(l_quantity) AS stddev_pop
+FROM lineitem WHERE l_quantity IS NOT NULL
+"""
+
+USER_FIRST_LAST_EVENT_SQL = """
+SELECT user_id, arg_min_null(event_type, (ts, event_id)) AS first_type,
+       arg_max_null(event_type, (ts, event_id)) AS last_type
+FROM events WHERE ts IS NOT NULL GROUP BY user_id
+"""

@@ -54,3 +54,19 @@ def test_capitalize_words(spark, odd):
         assert len(r.capitalized) == len(r.company_name)
         words_in, words_out = r.company_name.split(" "), r.capitalized.split(" ")
         assert [w[:1].upper() + w[1:] for w in words_in] == words_out
+
+
+ADDED = [
+    (trade.order_rolling_monthly_average_job, trade.ORDER_ROLLING_MONTHLY_AVERAGE_SQL),
+    (trade.order_priority_status_pivot_job, trade.ORDER_PRIORITY_STATUS_PIVOT_SQL),
+    (trade.event_type_runs_job, trade.EVENT_TYPE_RUNS_SQL),
+    (trade.lineitem_quantity_stats_job, trade.LINEITEM_QUANTITY_STATS_SQL),
+    (trade.user_first_last_event_job, trade.USER_FIRST_LAST_EVENT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_added_reports_match_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches(job(spark, data_dir), data_dir, sql)
