@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.analytics import unordered_pair
 from tablewright.operators.cleaning import case_when
 from tablewright.operators.ordering import row_number_by
 from tablewright.tables import broadcast_if_small, read_table
@@ -28,12 +29,6 @@ def buyer_seller_lines(lineitem: DataFrame, orders: DataFrame, customer: DataFra
     return lo.join(c, "o_custkey").join(s, "l_suppkey")
 
 
-def unordered_pair(a: Column, b: Column) -> tuple[Column, Column]:
-    """``(smaller, larger)`` with NULL sorting first, so (a, b) and (b, a) agree."""
-    swap = b.isNull() | (b < a)
-    return F.when(swap, b).otherwise(a), F.when(swap, a).otherwise(b)
-
-
 def nation_trade_pairs(lines: DataFrame) -> DataFrame:
     """Line count and value per unordered pair of buyer and seller nations."""
     na, nb = unordered_pair(F.col("c_nationkey"), F.col("s_nationkey"))

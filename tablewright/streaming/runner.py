@@ -56,6 +56,24 @@ def run_complete(stream: DataFrame, out: str, checkpoint: str, state_partitions:
     return _finish(query, timeout)
 
 
+def run_complete_in_memory(stream: DataFrame, name: str, checkpoint: str, state_partitions: int | None = None,
+                           available_now: bool = True, timeout: float | None = None) -> DataFrame:
+    """Run an aggregating stream in complete mode into a driver-memory table ``name``.
+
+    Cheaper per micro-batch than writing files, but the whole result lives on the driver:
+    only for results known to be small (per ticker-year, per country-hour).  Returns the
+    final result table.
+    """
+    spark = stream.sparkSession
+    with _shuffle_partitions(spark, state_partitions):
+        writer = stream.writeStream.outputMode("complete").format("memory").queryName(name).option(
+            "checkpointLocation", checkpoint
+        )
+        query = _start(writer, available_now, None)
+    _finish(query, timeout)
+    return spark.table(name)
+
+
 def run_update(stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
                available_now: bool = True, timeout: float | None = None):
     """Run an aggregating stream in update mode: each batch writes only the changed rows."""

@@ -210,3 +210,42 @@ def test_file_round_trips(spark, tmp_path):
         S.csv_read_mode(spark, base + "/raw", "id int, v int", "FAILFAST").collect()
     lines = S.lines_with_position(spark, base + "/raw")
     assert [(r.line_no, r.value) for r in lines.orderBy("line_no").collect()] == [(1, "id,v"), (2, "1,2"), (3, "bad,3")]
+
+
+def test_analytic_recipes(spark):
+    from tablewright.operators import analytics as AN
+
+    facts = spark.createDataFrame([(1, "p"), (1, "q"), (1, "q"), (2, "p"), (3, "p"), (3, "q"), (3, "r"), (4, None)],
+                                  "c long, item string")
+    req = spark.createDataFrame([("p",), ("q",)], "item string")
+    assert sorted(r.c for r in AN.relational_division(facts, req, "c", "item").collect()) == [1, 3]
+
+    # Made-up staff: id, name, pay, boss.
+    emp = spark.createDataFrame([(1, "a", 100, None), (2, "b", 120, 1), (3, "c", 90, 1), (4, "d", 95, 3), (5, "e", 1, 9)],
+                                "id long, name string, pay long, boss long")
+    assert [r.id for r in AN.exceeds_parent(emp, "id", "boss", "pay", "name").collect()] == [2, 4]
+    above = AN.above_group_average(emp.withColumn("g", F.lit("x")), "g", "pay")
+    assert sorted(r.id for r in above.collect()) == [1, 2, 3, 4]
+
+    calls = spark.createDataFrame([(1, 2, 5), (2, 1, 7), (3, 1, 1), (None, 4, 2), (4, None, 3)], "a long, b long, w long")
+    pairs = {(r.a, r.b): (r.n, r.total) for r in AN.undirected_pair_stats(calls, "a", "b", "w").collect()}
+    assert pairs == {(1, 2): (2, 12), (1, 3): (1, 1), (None, 4): (2, 5)}
+
+    wide = spark.createDataFrame([(2020, 1, 2), (2021, 1, 1), (2022, 3, None)], "y long, w1 long, w2 long")
+    names = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three"), (4, "four")], "k long, nm string")
+    got = {r.id: (r.appearances, r.nm) for r in AN.count_across_columns(wide, ["w1", "w2"], names, "k").collect()}
+    assert got == {1: (3, "one"), 2: (1, "two"), 3: (1, "three")}
+
+    totals = spark.createDataFrame([(1, 3000), (2, 4000), (3, 10000)], "m long, total long")
+    pc = [r.pct_change for r in AN.period_change(totals, ["m"]).orderBy("m").collect()]
+    assert pc == [None, 25.0, 60.0]
+    growth = [r.pct_change for r in AN.period_change(totals, ["m"], base="previous").orderBy("m").collect()]
+    assert growth[1] == pytest.approx(100 / 3) and growth[2] == 150.0
+
+    ev = spark.createDataFrame([(1, 1, "start", 0.5), (1, 1, "end", 1.5), (1, 2, "start", 1.0), (1, 2, "end", 4.0),
+                                (1, 3, "start", 9.0), (2, 1, "end", 3.0)], "m long, p long, kind string, t double")
+    dur = {r.m: r.avg_duration for r in AN.paired_event_duration(ev, "m", "p", "kind", "t").collect()}
+    assert dur == {1: 2.0}
+
+    out = AN.sql_over_views(spark, {"tw_calls": calls}, "WITH c AS (SELECT * FROM tw_calls) SELECT count(*) AS n FROM c")
+    assert out.first().n == 5
