@@ -182,29 +182,39 @@ def ratings_sample(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -
     return ratings.where(hash_fraction(key, seed) < F.lit(fraction)).select(*RATING_COLUMNS)
 
 
-def kfold_labels(ratings: DataFrame, k: int = 5) -> DataFrame:
-    """``fold, role`` plus the rating columns: fold ``f`` tests positions ``[f-1, f) * N / k``."""
+def kfold_test_folds(ratings: DataFrame, k: int = 5) -> DataFrame:
+    """The rating columns plus ``_test_fold``: row ``p`` of ``N`` is tested in fold ``floor(p * k / N) + 1``."""
     total = ratings.count()
     indexed = global_index(ratings.select(*RATING_COLUMNS), split_order(), index="_pos")
     test_fold = (F.floor(F.col("_pos") * F.lit(k) / F.lit(max(total, 1))) + 1).cast("int")
+    return indexed.withColumn("_test_fold", test_fold).select(*RATING_COLUMNS, "_test_fold")
+
+
+def expand_folds(rows: DataFrame, k: int = 5) -> DataFrame:
+    """``k`` copies of each row: one per fold, 'test' in its own fold and 'base' elsewhere."""
     return (
-        indexed.withColumn("_test_fold", test_fold)
-        .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k))))
+        rows.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k))))
         .withColumn("role", F.when(F.col("fold") == F.col("_test_fold"), "test").otherwise("base"))
         .select("fold", "role", *RATING_COLUMNS)
     )
 
 
+def kfold_labels(ratings: DataFrame, k: int = 5) -> DataFrame:
+    """``fold, role`` plus the rating columns, ``k`` rows per input row."""
+    return expand_folds(kfold_test_folds(ratings, k), k)
+
+
 HOLDOUT_SPLITS = [("ua", 1, 10), ("ub", 11, 20)]
 
 
-def holdout_labels(ratings: DataFrame, splits=HOLDOUT_SPLITS, max_test: int = 100_000) -> DataFrame:
-    """``split, role`` plus the rating columns for per-user holdout splits.
+def holdout_test_splits(ratings: DataFrame, splits=HOLDOUT_SPLITS, max_test: int = 100_000) -> DataFrame:
+    """The rating columns plus ``_test_splits``: the splits in which the row is a test row.
 
     For a split ``(name, start, stop)`` each user's rows numbered ``start..stop`` (1-based,
-    in split order) are candidates; the first ``max_test`` candidates overall are 'test'
-    (``max_test <= 0`` means no cap), every other row 'base'.  Filtering on the row number
-    lets Spark keep at most ``stop`` rows per user in each map task before the shuffle.
+    in split order) are candidates; the first ``max_test`` candidates overall are test rows
+    (``max_test <= 0`` means no cap).  Filtering on the row number lets Spark keep at most
+    ``stop`` rows per user in each map task before the shuffle, and the test sets are
+    bounded by ``max_test`` each, so they are broadcast.
     """
     rows = ratings.select(*RATING_COLUMNS).withColumn("_rid", F.monotonically_increasing_id())
     deepest = max(stop for _, _, stop in splits)
@@ -215,23 +225,36 @@ def holdout_labels(ratings: DataFrame, splits=HOLDOUT_SPLITS, max_test: int = 10
         cand = numbered.where(F.col("_n").between(start, stop))
         if max_test > 0:
             cand = cand.orderBy(*split_order(), F.col("_rid")).limit(max_test)
-        part = cand.select(F.lit(name).alias("split"), "_rid")
+        part = cand.select("_rid", F.lit(name).alias("split"))
         tests = part if tests is None else tests.unionByName(part)
-    bound = sum(max_test if max_test > 0 else 0 for _ in splits)
-    tests = F.broadcast(tests) if 0 < bound <= 2_000_000 else tests
+    per_row = tests.groupBy("_rid").agg(F.collect_list("split").alias("_test_splits"))
+    bound = sum(max_test for _ in splits) if max_test > 0 else 0
+    per_row = F.broadcast(per_row) if 0 < bound <= 2_000_000 else per_row
+    return rows.join(per_row, "_rid", "left").select(*RATING_COLUMNS, "_test_splits")
+
+
+def expand_splits(rows: DataFrame, splits=HOLDOUT_SPLITS) -> DataFrame:
+    """One copy of each row per split, 'test' where the row was chosen and 'base' elsewhere."""
     names = F.array(*[F.lit(n) for n, _, _ in splits])
-    labelled = rows.withColumn("split", F.explode(names)).join(
-        tests.withColumn("_test", F.lit(True)), ["split", "_rid"], "left"
-    )
-    return labelled.select(
-        "split", F.when(F.col("_test"), "test").otherwise("base").alias("role"), *RATING_COLUMNS
-    )
+    out = rows.withColumn("split", F.explode(names))
+    is_test = F.coalesce(F.array_contains("_test_splits", F.col("split")), F.lit(False))
+    return out.select("split", F.when(is_test, "test").otherwise("base").alias("role"), *RATING_COLUMNS)
+
+
+def holdout_labels(ratings: DataFrame, splits=HOLDOUT_SPLITS, max_test: int = 100_000) -> DataFrame:
+    """``split, role`` plus the rating columns: two rows per input row for two splits."""
+    return expand_splits(holdout_test_splits(ratings, splits, max_test), splits)
 
 
-def write_split_sets(labels: DataFrame, part_cols: list[str], path: str) -> None:
-    """One Parquet output per split set, each sorted by user_id then item_id."""
+def write_split_sets(rows: DataFrame, expand, part_cols: list[str], path: str) -> None:
+    """One Parquet output per split set, each sorted by user_id then item_id.
+
+    The ``N`` labelled rows are range-sorted once; the per-set copies are made afterwards
+    inside each task, so the shuffle moves ``N`` rows, not one copy per set.
+    """
+    ranged = rows.repartitionByRange(F.col("user_id"), F.col("item_id"))
     (
-        labels.repartitionByRange(*[F.col(c) for c in part_cols], F.col("user_id"), F.col("item_id"))
+        expand(ranged)
         .sortWithinPartitions(*part_cols, "user_id", "item_id")
         .write.mode("errorifexists")
         .partitionBy(*part_cols)
@@ -319,7 +342,7 @@ def ratings_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_kfold_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes ``fold=f/role=test|base`` sets (u1..u5) and returns them read back."""
     out = run_folder(spark, "ratings-kfold")
-    write_split_sets(kfold_labels(_ratings(spark, data_dir)), ["fold", "role"], out)
+    write_split_sets(kfold_test_folds(_ratings(spark, data_dir)), expand_folds, ["fold", "role"], out)
     back = spark.read.parquet(out)
     return back.select(F.col("fold").cast("int"), "role", *RATING_COLUMNS)
 
@@ -327,7 +350,7 @@ def ratings_kfold_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_holdout_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes ``split=ua|ub/role=test|base`` sets and returns them read back."""
     out = run_folder(spark, "ratings-holdout")
-    write_split_sets(holdout_labels(_ratings(spark, data_dir)), ["split", "role"], out)
+    write_split_sets(holdout_test_splits(_ratings(spark, data_dir)), expand_splits, ["split", "role"], out)
     back = spark.read.parquet(out)
     return back.select("split", "role", *RATING_COLUMNS)
 
