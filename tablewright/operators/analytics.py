@@ -119,3 +119,22 @@ def multi_join(base: DataFrame, steps: Sequence[tuple[DataFrame, Column | str |
     for table, on, how in steps:
         out = out.join(table, on, how)
     return out
+
+
+def consecutive_runs(df: DataFrame, by: Sequence[str] | str, order: Sequence[Column | str], status: str,
+                     aggs: dict[str, Column] | None = None) -> DataFrame:
+    """Gaps and islands: one row per maximal run of equal ``status`` (NULL equals NULL).
+
+    Rows are numbered within the group (``i``) and within (group, status) (``j``); rows of
+    one run share ``i - j``.  Both numberings are the skew-safe ones from
+    ``tablewright.operators.ordering``, so a group holding a third of the table is split
+    over many tasks.  ``aggs`` are computed per run; ``n`` (run length) is always added.
+    """
+    from tablewright.operators.ordering import row_number_by
+
+    keys = [by] if isinstance(by, str) else list(by)
+    i = row_number_by(df, keys, order, out="_i")
+    ij = row_number_by(i, keys + [status], order, out="_j")
+    runs = ij.withColumn("_run", F.col("_i") - F.col("_j"))
+    extra = [e.alias(n) for n, e in (aggs or {}).items()]
+    return runs.groupBy(*keys, status, "_run").agg(*extra, F.count(F.lit(1)).alias("n")).drop("_run")

@@ -219,21 +219,17 @@ def order_priority_status_pivot(orders: DataFrame) -> DataFrame:
 def event_type_runs(events: DataFrame) -> DataFrame:
     """Runs of consecutive events of one type per user, by time, event id, then type.
 
-    Runs are found per user with a window, so a user's events go to one task; users are
-    bounded by their own activity.
+    Skew-safe: a user with a huge share of the events is numbered in range pieces.
     """
-    from pyspark.sql import Window
+    from tablewright.operators.analytics import consecutive_runs
 
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id", "event_type")
     e = events.select("user_id", "ts", "event_id", "event_type")
-    prev = F.lag("event_type").over(w)
-    starts = e.withColumn("_start", F.when(F.row_number().over(w) == 1, 1)
-                          .when(~prev.eqNullSafe(F.col("event_type")), 1).otherwise(0))
-    runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("user_id", "_run").agg(
-        F.first("event_type").alias("event_type"), F.min_by("event_id", F.struct("ts", "event_id")).alias("first_event"),
-        F.max_by("event_id", F.struct("ts", "event_id")).alias("last_event"), F.count(F.lit(1)).alias("n_events"),
-    ).drop("_run")
+    order = [F.col("ts").asc_nulls_first(), F.col("event_id").asc_nulls_first(), F.col("event_type").asc_nulls_first()]
+    first_key = F.struct("ts", "event_id")
+    runs = consecutive_runs(e, "user_id", order, "event_type", {
+        "first_event": F.min_by("event_id", first_key), "last_event": F.max_by("event_id", first_key),
+    })
+    return runs.select("user_id", "event_type", "first_event", "last_event", F.col("n").alias("n_events"))
 
 
 def lineitem_quantity_stats(lineitem: DataFrame) -> DataFrame:

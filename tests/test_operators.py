@@ -249,3 +249,18 @@ def test_analytic_recipes(spark):
 
     out = AN.sql_over_views(spark, {"tw_calls": calls}, "WITH c AS (SELECT * FROM tw_calls) SELECT count(*) AS n FROM c")
     assert out.first().n == 5
+
+
+def test_consecutive_runs_with_a_hot_group(spark):
+    from tablewright.operators import analytics as AN
+    from tablewright.plans.quotes import consecutive_runs as window_runs
+
+    # One group holds most rows; statuses repeat, include NULL and recur after a gap.
+    pattern = ["a", "a", None, None, "b", "a", "a", "a", "b", None]
+    rows = [("hot", i, pattern[i % len(pattern)]) for i in range(400)] + [("cold", i, "x") for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, o long, s string")
+    got = AN.consecutive_runs(df, "g", ["o"], "s", {"start": F.min("o"), "end": F.max("o")})
+    want = window_runs(df, ["g"], "o", F.col("s"), status_name="s")
+    norm = sorted(((r.g, r.s, r.start, r.end, r.n) for r in got.collect()), key=_key)
+    ref = sorted(((r.g, r.s, r.start_date, r.end_date, r.n_days) for r in want.collect()), key=_key)
+    assert norm == ref
