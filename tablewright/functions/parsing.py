@@ -90,3 +90,26 @@ def json_object_fields(text: str | Column, schema: str) -> Column:
     keeps the other fields when one field has the wrong JSON type.
     """
     return F.from_json(_col(text), schema, {"mode": "PERMISSIVE"})
+
+
+# Packing a (long, int) pair into one ordered number: the int takes the low 33 bits.
+_PAIR_SHIFT = 1 << 33
+_INT_OFFSET = 1 << 31
+
+
+def pack_long_int(major: str | Column, minor: str | Column) -> Column:
+    """One ``decimal(38,0)`` that orders like the pair ``(major, minor)``.
+
+    ``max`` of it can run in a hash aggregate (a struct maximum needs a sort-based one),
+    and :func:`unpack_long_int` recovers both parts exactly.
+    """
+    hi = _col(major).cast("decimal(38,0)") * F.lit(_PAIR_SHIFT)
+    return hi + (_col(minor).cast("decimal(38,0)") + F.lit(_INT_OFFSET))
+
+
+def unpack_long_int(packed: str | Column) -> tuple[Column, Column]:
+    """``(major long, minor int)`` from :func:`pack_long_int`."""
+    p = _col(packed)
+    major = F.floor(p / F.lit(_PAIR_SHIFT))
+    minor = p - major * F.lit(_PAIR_SHIFT) - F.lit(_INT_OFFSET)
+    return major.cast("long"), minor.cast("int")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.parsing import pack_long_int, unpack_long_int
 from tablewright.operators.joins import frequent_key_values, hot_key_join
 from tablewright.operators.ordering import global_index, hash_fraction
 from tablewright.tables import broadcast_if_small, has_at_most, read_table, run_folder
@@ -30,12 +31,14 @@ def split_order() -> list[Column]:
 
 def effective_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): the latest non-NULL rating, ties to the higher score."""
-    latest = F.max(F.struct("rated_at", "rating"))
+    # (rated_at, rating) packed into one ordered number keeps this a hash aggregate.
+    latest = F.max(pack_long_int("rated_at", "rating"))
+    rated_at, rating = unpack_long_int("m")
     return (
         ratings.where(F.col("rating").isNotNull())
         .groupBy("user_id", "item_id")
         .agg(latest.alias("m"))
-        .select("user_id", "item_id", F.col("m.rating").alias("rating"), F.col("m.rated_at").alias("rated_at"))
+        .select("user_id", "item_id", rating.alias("rating"), rated_at.alias("rated_at"))
     )
 
 

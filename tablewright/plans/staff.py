@@ -123,7 +123,9 @@ def payslip_monthly_totals(payslips: DataFrame, departments: DataFrame) -> DataF
         "dept_name", "mgr_id", "emp_id", "emp_name",
         F.year("_d").alias("pay_year"), F.month("_d").alias("pay_month"),
     ).agg(F.sum("salary").alias("total_salary"))
-    names = payslips.groupBy(F.col("emp_id").alias("mgr_id")).agg(F.min("emp_name").alias("mgr_name"))
+    names = broadcast_if_small(
+        payslips.groupBy(F.col("emp_id").alias("mgr_id")).agg(F.min("emp_name").alias("mgr_name"))
+    )
     return totals.join(names, "mgr_id", "left").select(
         "dept_name", "mgr_id", "mgr_name", "emp_id", "emp_name",
         F.col("pay_year").cast("int"), F.col("pay_month").cast("int"), "total_salary",

@@ -264,3 +264,14 @@ def test_consecutive_runs_with_a_hot_group(spark):
     norm = sorted(((r.g, r.s, r.start, r.end, r.n) for r in got.collect()), key=_key)
     ref = sorted(((r.g, r.s, r.start_date, r.end_date, r.n_days) for r in want.collect()), key=_key)
     assert norm == ref
+
+
+def test_pack_long_int_orders_like_the_pair(spark):
+    from tablewright.functions.parsing import pack_long_int, unpack_long_int
+
+    pairs = [(-5, 3), (-5, -2147483648), (0, 2147483647), (1546300800, 1), (1546300800, 5), (-(1 << 40), 0), (1 << 50, -7)]
+    df = spark.createDataFrame(pairs, "a long, b int").withColumn("p", pack_long_int("a", "b"))
+    a, b = unpack_long_int("p")
+    rows = df.select("a", "b", "p", a.alias("a2"), b.alias("b2")).collect()
+    assert all(r.a == r.a2 and r.b == r.b2 for r in rows)
+    assert [(r.a, r.b) for r in sorted(rows, key=lambda r: r.p)] == sorted(pairs)
