@@ -42,12 +42,16 @@ def _start(writer, available_now: bool, processing_time: str | None):
 
 
 def run_complete(stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
-                 available_now: bool = True, processing_time: str | None = None, timeout: float | None = None):
+                 available_now: bool = True, processing_time: str | None = None, timeout: float | None = None,
+                 files_per_batch: int | None = None):
     """Run an aggregating stream in complete mode; each micro-batch's whole result is
-    written to ``{out}/epoch={batch_id}`` (re-running a batch rewrites the same folder)."""
+    written to ``{out}/epoch={batch_id}`` (re-running a batch rewrites the same folder).
+
+    ``files_per_batch`` merges each result into that many files (small results only)."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
+        result = batch.coalesce(files_per_batch) if files_per_batch else batch
+        result.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
 
     spark = stream.sparkSession
     with _shuffle_partitions(spark, state_partitions):
