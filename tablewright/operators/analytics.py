@@ -122,7 +122,7 @@ def multi_join(base: DataFrame, steps: Sequence[tuple[DataFrame, Column | str |
 
 
 def consecutive_runs(df: DataFrame, by: Sequence[str] | str, order: Sequence[Column | str], status: str,
-                     aggs: dict[str, Column] | None = None) -> DataFrame:
+                     aggs: dict[str, Column] | None = None, min_hot_rows: int = 1_000_000) -> DataFrame:
     """Gaps and islands: one row per maximal run of equal ``status`` (NULL equals NULL).
 
     Rows are numbered within the group (``i``) and within (group, status) (``j``); rows of
@@ -133,8 +133,8 @@ def consecutive_runs(df: DataFrame, by: Sequence[str] | str, order: Sequence[Col
     from tablewright.operators.ordering import row_number_by
 
     keys = [by] if isinstance(by, str) else list(by)
-    i = row_number_by(df, keys, order, out="_i")
-    ij = row_number_by(i, keys + [status], order, out="_j")
+    i = row_number_by(df, keys, order, out="_i", min_hot_rows=min_hot_rows)
+    ij = row_number_by(i, keys + [status], order, out="_j", min_hot_rows=min_hot_rows)
     runs = ij.withColumn("_run", F.col("_i") - F.col("_j"))
     extra = [e.alias(n) for n, e in (aggs or {}).items()]
     return runs.groupBy(*keys, status, "_run").agg(*extra, F.count(F.lit(1)).alias("n")).drop("_run")

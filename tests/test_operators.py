@@ -64,7 +64,7 @@ def test_salted_and_hot_key_joins_equal_plain(spark):
 def test_prefix_by_numbers_and_global_index(spark):
     rows = [(k, i) for k in ("hot",) for i in range(200)] + [("a", 1), ("a", 2), (None, 7)]
     df = spark.createDataFrame(rows, "k string, o long")
-    got = O.row_number_by(df, "k", ["o"], out="rn", pieces=5)
+    got = O.row_number_by(df, "k", ["o"], out="rn", pieces=5, min_hot_rows=10)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("o")))
     assert same_rows(got, want)
     gi = O.global_index(df, [F.col("k").asc_nulls_first(), "o"], index="p", pieces=4)
@@ -73,7 +73,7 @@ def test_prefix_by_numbers_and_global_index(spark):
 
 def test_rank_by_matches_window(spark):
     df = spark.createDataFrame([("d", 10), ("d", 10), ("d", 5), ("d", None), ("e", 1)], "g string, v long")
-    got = O.rank_by(df, "g", "v")
+    got = O.rank_by(df, "g", "v", min_hot_rows=0)
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     want = df.withColumn("rnk", F.when(F.col("v").isNotNull(), F.rank().over(w))).withColumn(
         "dense_rnk", F.when(F.col("v").isNotNull(), F.dense_rank().over(w)))
@@ -259,7 +259,7 @@ def test_consecutive_runs_with_a_hot_group(spark):
     pattern = ["a", "a", None, None, "b", "a", "a", "a", "b", None]
     rows = [("hot", i, pattern[i % len(pattern)]) for i in range(400)] + [("cold", i, "x") for i in range(3)]
     df = spark.createDataFrame(rows, "g string, o long, s string")
-    got = AN.consecutive_runs(df, "g", ["o"], "s", {"start": F.min("o"), "end": F.max("o")})
+    got = AN.consecutive_runs(df, "g", ["o"], "s", {"start": F.min("o"), "end": F.max("o")}, min_hot_rows=10)
     want = window_runs(df, ["g"], "o", F.col("s"), status_name="s")
     norm = sorted(((r.g, r.s, r.start, r.end, r.n) for r in got.collect()), key=_key)
     ref = sorted(((r.g, r.s, r.start_date, r.end_date, r.n_days) for r in want.collect()), key=_key)
