@@ -17,14 +17,15 @@ from tablewright.tables import broadcast_if_small
 def relational_division(facts: DataFrame, required: DataFrame, entity: str, item: str) -> DataFrame:
     """Entities having every required item (each counted once, other items ignored).
 
-    The required set is broadcast after a size check; the distinct count per entity is
-    combined map-side, so an entity with many rows never gathers them in one task.
+    The required set is broadcast after a size check; each entity's set of matched items
+    (never larger than the required set) is combined map-side and shuffled once, so an
+    entity with many rows never gathers them in one task.
     """
     need = required.select(F.col(item)).distinct()
     n_required = need.count()
     matched = facts.select(entity, item).join(broadcast_if_small(need), item, "left_semi")
     return (
-        matched.groupBy(entity).agg(F.count_distinct(item).alias("_n"))
+        matched.groupBy(entity).agg(F.size(F.collect_set(item)).alias("_n"))
         .where(F.col("_n") == F.lit(n_required)).select(entity)
     )
 

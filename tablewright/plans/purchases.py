@@ -104,11 +104,12 @@ def customers_buying_all(purchases: DataFrame, required: list[str] = CORE_PRODUC
     """Relational division: customers with at least one row for every required code."""
     wanted = sorted(set(required))
     codes = purchases.select("customer_id", normalized_code("product_code").alias("code"))
-    # One shuffle on customer_id; distinct codes are combined map-side first.
+    # One shuffle on customer_id: each map task sends one small set of codes per customer
+    # (at most len(wanted) entries), so a very active customer costs nothing extra.
     return (
         codes.where(F.col("code").isin(wanted))
         .groupBy("customer_id")
-        .agg(F.count_distinct("code").alias("n"))
+        .agg(F.size(F.collect_set("code")).alias("n"))
         .where(F.col("n") == len(wanted))
         .select("customer_id")
     )
