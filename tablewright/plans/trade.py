@@ -305,3 +305,99 @@ SELECT user_id, arg_min_null(event_type, (ts, event_id)) AS first_type,
        arg_max_null(event_type, (ts, event_id)) AS last_type
 FROM events WHERE ts IS NOT NULL GROUP BY user_id
 """
+
+
+def lineitem_flag_status_summary(lineitem: DataFrame) -> DataFrame:
+    """Quantity, price and discounted-price totals, means and line counts per return flag and status."""
+    from tablewright.operators.aggregates import group_aggregate
+
+    disc = F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount"))
+    return group_aggregate(lineitem, ["l_returnflag", "l_linestatus"], {
+        "sum_qty": F.sum("l_quantity"), "sum_base_price": F.sum("l_extendedprice"), "sum_disc_price": F.sum(disc),
+        "avg_qty": F.avg("l_quantity"), "avg_disc": F.avg("l_discount"), "n_lines": F.count(F.lit(1)),
+    })
+
+
+def order_line_quantities(lineitem: DataFrame) -> DataFrame:
+    """Per order: line quantities in line-number order and their total, in one pass."""
+    from tablewright.operators.aggregates import fold_aggregate
+
+    out = fold_aggregate(lineitem, ["l_orderkey"], "l_quantity", ["l_linenumber"])
+    return out.select("l_orderkey", F.col("values").alias("quantities"), F.col("total").alias("total_qty"),
+                      F.col("n").alias("n_lines"))
+
+
+def nations_per_region(nation: DataFrame, region: DataFrame) -> DataFrame:
+    """Each region with its nations' names joined by ',' in name order."""
+    from tablewright.operators.aggregates import group_concat
+
+    named = nation.join(broadcast_if_small(region.select(F.col("r_regionkey").alias("n_regionkey"), "r_name")), "n_regionkey")
+    out = group_concat(named, ["r_name"], "n_name", ",", out="nations")
+    counts = named.groupBy("r_name").agg(F.count(F.lit(1)).alias("n_nations"))
+    return out.join(counts, "r_name")
+
+
+def frequent_event_types(events: DataFrame, support: float = 0.15) -> DataFrame:
+    """Event types holding at least ``support`` of all events, with exact counts."""
+    from tablewright.operators.aggregates import frequent_keys
+
+    return frequent_keys(events, ["event_type"], support, exact=True)
+
+
+def brand_name_words(part: DataFrame) -> DataFrame:
+    """Per brand: all words of its part names in one sorted list, repeats kept."""
+    from tablewright.operators.aggregates import merge_arrays
+
+    words = part.select("p_brand", F.split("p_name", " ", -1).alias("words"))
+    out = merge_arrays(words, ["p_brand"], "words", out="name_words")
+    return out.select("p_brand", "name_words", F.size("name_words").cast("long").alias("n_words"))
+
+
+def lineitem_flag_status_summary_job(spark, data_dir):
+    return lineitem_flag_status_summary(read_table(spark, data_dir, "lineitem"))
+
+
+def order_line_quantities_job(spark, data_dir):
+    return order_line_quantities(read_table(spark, data_dir, "lineitem"))
+
+
+def nations_per_region_job(spark, data_dir):
+    return nations_per_region(read_table(spark, data_dir, "nation"), read_table(spark, data_dir, "region"))
+
+
+def frequent_event_types_job(spark, data_dir):
+    return frequent_event_types(read_table(spark, data_dir, "events"))
+
+
+def brand_name_words_job(spark, data_dir):
+    return brand_name_words(read_table(spark, data_dir, "part"))
+
+
+LINEITEM_FLAG_STATUS_SUMMARY_SQL = """
+SELECT l_returnflag, l_linestatus, sum(l_quantity) AS sum_qty, sum(l_extendedprice) AS sum_base_price,
+       sum(l_extendedprice * (1 - l_discount)) AS sum_disc_price, avg(l_quantity) AS avg_qty,
+       avg(l_discount) AS avg_disc, count(*) AS n_lines
+FROM lineitem GROUP BY l_returnflag, l_linestatus
+"""
+
+ORDER_LINE_QUANTITIES_SQL = """
+SELECT l_orderkey, list(l_quantity ORDER BY l_linenumber NULLS FIRST, l_quantity) AS quantities, sum(l_quantity) AS total_qty,
+       count(*) AS n_lines
+FROM lineitem WHERE l_quantity IS NOT NULL GROUP BY l_orderkey
+"""
+
+NATIONS_PER_REGION_SQL = """
+SELECT r.r_name, string_agg(n.n_name, ',' ORDER BY n.n_name) AS nations, count(*) AS n_nations
+FROM nation n JOIN region r ON n.n_regionkey = r.r_regionkey GROUP BY r.r_name
+"""
+
+FREQUENT_EVENT_TYPES_SQL = """
+SELECT event_type, count(*) AS n_rows, count(*) / (SELECT count(*) FROM events) AS share
+FROM events GROUP BY event_type HAVING count(*) * 20 >= 3 * (SELECT count(*) FROM events)
+"""
+
+BRAND_NAME_WORDS_SQL = """
+SELECT p_brand, list_sort(flatten(list(string_split(p_name, ' ')))) AS name_words,
+       len(flatten(list(string_split(p_name, ' ')))) AS n_words
+FROM part GROUP BY p_brand
+"""

@@ -70,3 +70,19 @@ ADDED = [
 def test_added_reports_match_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+MORE = [
+    (trade.lineitem_flag_status_summary_job, trade.LINEITEM_FLAG_STATUS_SUMMARY_SQL),
+    (trade.order_line_quantities_job, trade.ORDER_LINE_QUANTITIES_SQL),
+    (trade.nations_per_region_job, trade.NATIONS_PER_REGION_SQL),
+    (trade.frequent_event_types_job, trade.FREQUENT_EVENT_TYPES_SQL),
+    (trade.brand_name_words_job, trade.BRAND_NAME_WORDS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_more_reports_match_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches(job(spark, data_dir), data_dir, sql)
