@@ -64,7 +64,9 @@ def recorded_fetch(responses: DataFrame) -> Fetch:
     failed = responses.where(F.col("status") != 200).groupBy("page").agg(
         F.max_by("status", "request_id").alias("fail_status")
     )
-    table = ok.join(failed, "page", "full")
+    # Written once to the checkpoint folder: every batch joins against it instead of
+    # aggregating the whole response log again.
+    table = ok.join(failed, "page", "full").checkpoint(eager=True)
 
     def fetch(requests: DataFrame) -> DataFrame:
         j = requests.select("page").join(table, "page", "left")
@@ -93,9 +95,10 @@ def rest_ingest(
     """Request pages in batches of ``batch_size`` and append each batch's results to Parquet.
 
     Paging stops before the first page without a 200 answer and after the first page
-    holding fewer than ``page_size`` results.  Each batch is one Spark job; only its
-    per-page status and result counts (``batch_size`` rows) reach the driver.  Returns the
-    number of pages used.
+    holding fewer than ``page_size`` results.  Each batch costs three small Spark jobs
+    (fetch and store the answers, read their page counts, append the results); only the
+    per-page result counts (``batch_size`` rows) reach the driver.  Returns the number of
+    pages used.
     """
     page = first_page
     used = 0

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tablewright.plans import api, quotes, sales, text, trade
 from tests.oracle import assert_matches, duck_rows

@@ -2,7 +2,6 @@ import csv
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablewright.plans import staff as s
 from tablewright.sources import csv_lines
