@@ -14,23 +14,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int | None):
-    """Set the shuffle partition count while a query starts.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    A stateful query fixes its number of state partitions on its first run and keeps it
-    in the checkpoint, so this only matters for a new checkpoint.
-    """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply settings while a query starts, then restore the session's own values."""
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _shuffle_partitions(spark: SparkSession, n: int | None, rocksdb: bool = False):
+    """Settings a stateful query fixes on its first run and keeps in its checkpoint.
+
+    ``n`` is the number of state partitions; ``rocksdb`` keeps state in RocksDB on local
+    disk instead of the executor heap, for state that grows large (every key ever seen).
+    """
+    settings = {}
+    if n is not None:
+        settings["spark.sql.shuffle.partitions"] = str(n)
+    if rocksdb:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    return _session_settings(spark, settings)
 
 
 def _start(writer, available_now: bool, processing_time: str | None):
@@ -43,7 +57,7 @@ def _start(writer, available_now: bool, processing_time: str | None):
 
 def run_complete(stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
                  available_now: bool = True, processing_time: str | None = None, timeout: float | None = None,
-                 files_per_batch: int | None = None):
+                 files_per_batch: int | None = None, rocksdb: bool = False):
     """Run an aggregating stream in complete mode; each micro-batch's whole result is
     written to ``{out}/epoch={batch_id}`` (re-running a batch rewrites the same folder).
 
@@ -54,14 +68,15 @@ def run_complete(stream: DataFrame, out: str, checkpoint: str, state_partitions:
         result.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
 
     spark = stream.sparkSession
-    with _shuffle_partitions(spark, state_partitions):
+    with _shuffle_partitions(spark, state_partitions, rocksdb):
         writer = stream.writeStream.outputMode("complete").foreachBatch(emit).option("checkpointLocation", checkpoint)
         query = _start(writer, available_now, processing_time)
     return _finish(query, timeout)
 
 
 def run_complete_in_memory(stream: DataFrame, name: str, checkpoint: str, state_partitions: int | None = None,
-                           available_now: bool = True, timeout: float | None = None) -> DataFrame:
+                           available_now: bool = True, timeout: float | None = None,
+                           rocksdb: bool = False) -> DataFrame:
     """Run an aggregating stream in complete mode into a driver-memory table ``name``.
 
     Cheaper per micro-batch than writing files, but the whole result lives on the driver:
@@ -69,7 +84,7 @@ def run_complete_in_memory(stream: DataFrame, name: str, checkpoint: str, state_
     final result table.
     """
     spark = stream.sparkSession
-    with _shuffle_partitions(spark, state_partitions):
+    with _shuffle_partitions(spark, state_partitions, rocksdb):
         writer = stream.writeStream.outputMode("complete").format("memory").queryName(name).option(
             "checkpointLocation", checkpoint
         )
@@ -79,14 +94,14 @@ def run_complete_in_memory(stream: DataFrame, name: str, checkpoint: str, state_
 
 
 def run_update(stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
-               available_now: bool = True, timeout: float | None = None):
+               available_now: bool = True, timeout: float | None = None, rocksdb: bool = False):
     """Run an aggregating stream in update mode: each batch writes only the changed rows."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
 
     spark = stream.sparkSession
-    with _shuffle_partitions(spark, state_partitions):
+    with _shuffle_partitions(spark, state_partitions, rocksdb):
         writer = stream.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
         query = _start(writer, available_now, None)
     return _finish(query, timeout)
