@@ -92,27 +92,27 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quotes")
 
 
-def quote_daily_change_job(spark, data_dir):
+def quote_daily_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_daily_change(_quotes(spark, data_dir))
 
 
-def quote_moving_average_5d_job(spark, data_dir):
+def quote_moving_average_5d_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_moving_average(_quotes(spark, data_dir), 5)
 
 
-def quote_trend_runs_job(spark, data_dir):
+def quote_trend_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_trend_runs(_quotes(spark, data_dir))
 
 
-def quote_prices_long_job(spark, data_dir):
+def quote_prices_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_prices_long(_quotes(spark, data_dir))
 
 
-def quotes_with_company_name_job(spark, data_dir):
+def quotes_with_company_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes_with_company_name(_quotes(spark, data_dir), read_table(spark, data_dir, "companies"))
 
 
-def company_name_capitalized_job(spark, data_dir):
+def company_name_capitalized_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_name_capitalized(read_table(spark, data_dir, "companies"))
 
 

@@ -85,11 +85,11 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_messages")
 
 
-def sales_messages_decoded_job(spark, data_dir):
+def sales_messages_decoded_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_messages_decoded(_messages(spark, data_dir))
 
 
-def frequent_countries_approx_job(spark, data_dir):
+def frequent_countries_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_countries_approx(_messages(spark, data_dir))
 
 

@@ -165,51 +165,51 @@ def _departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "departments")
 
 
-def department_gender_salary_pivot_job(spark, data_dir):
+def department_gender_salary_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_gender_salary_pivot(_staff(spark, data_dir), _departments(spark, data_dir))
 
 
-def distinct_staff_rows_job(spark, data_dir):
+def distinct_staff_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_staff_rows(_staff(spark, data_dir))
 
 
-def staff_earning_more_than_manager_job(spark, data_dir):
+def staff_earning_more_than_manager_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_earning_more_than_manager(_staff(spark, data_dir))
 
 
-def top_paid_per_department_job(spark, data_dir):
+def top_paid_per_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_paid_per_department(_staff(spark, data_dir), _departments(spark, data_dir))
 
 
-def staff_above_department_average_job(spark, data_dir):
+def staff_above_department_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_above_department_average(_staff(spark, data_dir), _departments(spark, data_dir))
 
 
-def staff_gender_counts_by_department_job(spark, data_dir):
+def staff_gender_counts_by_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_gender_counts_by_department(_staff(spark, data_dir), _departments(spark, data_dir))
 
 
-def mean_salary_by_department_job(spark, data_dir):
+def mean_salary_by_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_salary_by_department(_staff(spark, data_dir), _departments(spark, data_dir))
 
 
-def staff_salary_rank_in_department_job(spark, data_dir):
+def staff_salary_rank_in_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_salary_rank_in_department(_staff(spark, data_dir), _departments(spark, data_dir))
 
 
-def payslip_monthly_totals_job(spark, data_dir):
+def payslip_monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payslip_monthly_totals(read_table(spark, data_dir, "payslips"), _departments(spark, data_dir))
 
 
-def payslips_with_department_job(spark, data_dir):
+def payslips_with_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payslips_with_department(read_table(spark, data_dir, "payslips"), _departments(spark, data_dir))
 
 
-def staff_payslips_schema_drift_job(spark, data_dir):
+def staff_payslips_schema_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(_staff(spark, data_dir), read_table(spark, data_dir, "payslips"))
 
 
-def staff_roster_union_job(spark, data_dir):
+def staff_roster_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_roster_union(_staff(spark, data_dir), read_table(spark, data_dir, "roster_lines"))
 
 
@@ -220,15 +220,15 @@ def staff_not_null_validation_job(spark: SparkSession, data_dir: str) -> DataFra
     return violations
 
 
-def roster_csv_permissive_job(spark, data_dir):
+def roster_csv_permissive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.read_permissive(read_table(spark, data_dir, "roster_lines"))
 
 
-def roster_csv_drop_malformed_job(spark, data_dir):
+def roster_csv_drop_malformed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.read_drop_malformed(read_table(spark, data_dir, "roster_lines"))
 
 
-def roster_csv_fail_fast_job(spark, data_dir):
+def roster_csv_fail_fast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.read_fail_fast(read_table(spark, data_dir, "roster_lines"))
 
 

@@ -115,27 +115,27 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nation_trade_pairs_job(spark, data_dir):
+def nation_trade_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return nation_trade_pairs(_lines(spark, data_dir))
 
 
-def nation_trade_counts_job(spark, data_dir):
+def nation_trade_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return nation_trade_counts(_lines(spark, data_dir), read_table(spark, data_dir, "nation"))
 
 
-def lineitem_discount_exact_job(spark, data_dir):
+def lineitem_discount_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineitem_discount_exact(read_table(spark, data_dir, "lineitem"))
 
 
-def customer_grade_by_event_average_job(spark, data_dir):
+def customer_grade_by_event_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_grade_by_event_average(read_table(spark, data_dir, "events"), read_table(spark, data_dir, "customer"))
 
 
-def user_session_span_average_job(spark, data_dir):
+def user_session_span_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_session_span_average(read_table(spark, data_dir, "events"))
 
 
-def conversation_turn_swap_job(spark, data_dir):
+def conversation_turn_swap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversation_turn_swap(read_table(spark, data_dir, "conversations"))
 
 
@@ -248,23 +248,23 @@ def user_first_last_event(events: DataFrame) -> DataFrame:
     )
 
 
-def order_rolling_monthly_average_job(spark, data_dir):
+def order_rolling_monthly_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_rolling_monthly_average(read_table(spark, data_dir, "orders"))
 
 
-def order_priority_status_pivot_job(spark, data_dir):
+def order_priority_status_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_priority_status_pivot(read_table(spark, data_dir, "orders"))
 
 
-def event_type_runs_job(spark, data_dir):
+def event_type_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_type_runs(read_table(spark, data_dir, "events"))
 
 
-def lineitem_quantity_stats_job(spark, data_dir):
+def lineitem_quantity_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineitem_quantity_stats(read_table(spark, data_dir, "lineitem"))
 
 
-def user_first_last_event_job(spark, data_dir):
+def user_first_last_event_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_first_last_event(read_table(spark, data_dir, "events"))
 
 
@@ -353,23 +353,23 @@ def brand_name_words(part: DataFrame) -> DataFrame:
     return out.select("p_brand", "name_words", F.size("name_words").cast("long").alias("n_words"))
 
 
-def lineitem_flag_status_summary_job(spark, data_dir):
+def lineitem_flag_status_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineitem_flag_status_summary(read_table(spark, data_dir, "lineitem"))
 
 
-def order_line_quantities_job(spark, data_dir):
+def order_line_quantities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_line_quantities(read_table(spark, data_dir, "lineitem"))
 
 
-def nations_per_region_job(spark, data_dir):
+def nations_per_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return nations_per_region(read_table(spark, data_dir, "nation"), read_table(spark, data_dir, "region"))
 
 
-def frequent_event_types_job(spark, data_dir):
+def frequent_event_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_event_types(read_table(spark, data_dir, "events"))
 
 
-def brand_name_words_job(spark, data_dir):
+def brand_name_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return brand_name_words(read_table(spark, data_dir, "part"))
 
 
