@@ -35,20 +35,21 @@ def exceeds_parent(df: DataFrame, id_col: str, parent: str, value: str, name: st
 
     ``id_col`` must be unique.  The parent side is one row per id, so the join cannot
     multiply rows; a parent with many children is a skewed key on the child side only,
-    which adaptive skew-join splitting handles.
+    which adaptive skew-join splitting handles (or a run-time broadcast when small).
     """
     cols = [F.col(id_col).alias(parent), F.col(value).alias(f"parent_{value}")]
     if name:
         cols.append(F.col(name).alias(f"parent_{name}"))
-    parents = broadcast_if_small(df.select(*cols))
+    parents = df.select(*cols)
     kids = df.where(F.col(parent).isNotNull() & F.col(value).isNotNull())
     return kids.join(parents, parent).where(F.col(value) > F.col(f"parent_{value}"))
 
 
 def above_group_average(df: DataFrame, by: Sequence[str] | str, value: str, out: str = "group_avg") -> DataFrame:
-    """Rows strictly above their group's mean; the means are an aggregate joined back."""
+    """Rows strictly above their group's mean; the means are an aggregate joined back
+    (broadcast at run time by adaptive execution when small, with no sizing pass)."""
     keys = [by] if isinstance(by, str) else list(by)
-    means = broadcast_if_small(df.groupBy(*keys).agg(F.avg(value).alias(out)))
+    means = df.groupBy(*keys).agg(F.avg(value).alias(out))
     return df.join(means, keys).where(F.col(value) > F.col(out))
 
 

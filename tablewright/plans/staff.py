@@ -48,9 +48,9 @@ def distinct_staff_rows(staff: DataFrame) -> DataFrame:
 def staff_earning_more_than_manager(staff: DataFrame) -> DataFrame:
     """Employees paid strictly more than their manager (self-join on mgr_id)."""
     s = unique_staff(staff)
-    mgr = broadcast_if_small(
-        s.select(F.col("emp_id").alias("mgr_id"), F.col("emp_name").alias("mgr_name"), F.col("salary").alias("mgr_salary"))
-    )
+    # Derived from staff itself: adaptive execution broadcasts it at run time when the
+    # measured side is small, without a separate sizing pass.
+    mgr = s.select(F.col("emp_id").alias("mgr_id"), F.col("emp_name").alias("mgr_name"), F.col("salary").alias("mgr_salary"))
     return (
         s.where(F.col("mgr_id").isNotNull() & F.col("salary").isNotNull())
         .join(mgr, "mgr_id")
@@ -74,10 +74,11 @@ def staff_above_department_average(staff: DataFrame, departments: DataFrame) ->
     """Employees paid strictly more than their department's mean salary.
 
     The means are an aggregate (combined map-side) joined back, not a window, so a large
-    department never has to fit one task.
+    department never has to fit one task; adaptive execution broadcasts the small table of
+    means at run time.
     """
     s = salaried_staff(staff, departments)
-    avgs = broadcast_if_small(s.groupBy("dept_name").agg(F.avg("salary").alias("dept_avg")))
+    avgs = s.groupBy("dept_name").agg(F.avg("salary").alias("dept_avg"))
     return s.join(avgs, "dept_name").where(F.col("salary") > F.col("dept_avg")).select(
         "dept_name", "emp_id", "emp_name", "salary", "dept_avg"
     )
@@ -123,9 +124,7 @@ def payslip_monthly_totals(payslips: DataFrame, departments: DataFrame) -> DataF
         "dept_name", "mgr_id", "emp_id", "emp_name",
         F.year("_d").alias("pay_year"), F.month("_d").alias("pay_month"),
     ).agg(F.sum("salary").alias("total_salary"))
-    names = broadcast_if_small(
-        payslips.groupBy(F.col("emp_id").alias("mgr_id")).agg(F.min("emp_name").alias("mgr_name"))
-    )
+    names = payslips.groupBy(F.col("emp_id").alias("mgr_id")).agg(F.min("emp_name").alias("mgr_name"))
     return totals.join(names, "mgr_id", "left").select(
         "dept_name", "mgr_id", "mgr_name", "emp_id", "emp_name",
         F.col("pay_year").cast("int"), F.col("pay_month").cast("int"), "total_salary",
