@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.parsing import pack_long_int, unpack_long_int
 from tablewright.operators.joins import frequent_key_values, hot_key_join
-from tablewright.operators.ordering import global_index, hash_fraction
+from tablewright.operators.ordering import expand_folds as generic_expand_folds
+from tablewright.operators.ordering import hash_fraction, kfold_assign
 from tablewright.tables import broadcast_if_small, has_at_most, read_table, run_folder
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
@@ -187,19 +188,12 @@ def ratings_sample(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -
 
 def kfold_test_folds(ratings: DataFrame, k: int = 5) -> DataFrame:
     """The rating columns plus ``_test_fold``: row ``p`` of ``N`` is tested in fold ``floor(p * k / N) + 1``."""
-    total = ratings.count()
-    indexed = global_index(ratings.select(*RATING_COLUMNS), split_order(), index="_pos")
-    test_fold = (F.floor(F.col("_pos") * F.lit(k) / F.lit(max(total, 1))) + 1).cast("int")
-    return indexed.withColumn("_test_fold", test_fold).select(*RATING_COLUMNS, "_test_fold")
+    return kfold_assign(ratings.select(*RATING_COLUMNS), k, split_order(), out="_test_fold")
 
 
 def expand_folds(rows: DataFrame, k: int = 5) -> DataFrame:
     """``k`` copies of each row: one per fold, 'test' in its own fold and 'base' elsewhere."""
-    return (
-        rows.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k))))
-        .withColumn("role", F.when(F.col("fold") == F.col("_test_fold"), "test").otherwise("base"))
-        .select("fold", "role", *RATING_COLUMNS)
-    )
+    return generic_expand_folds(rows, k, test_fold="_test_fold")
 
 
 def kfold_labels(ratings: DataFrame, k: int = 5) -> DataFrame:
