@@ -63,6 +63,19 @@ def clean_numeric(c: str | Column, type_name: str = "int") -> Column:
     return _c(c).try_cast(type_name)
 
 
+def cast_columns(df: DataFrame, types: dict[str, str | T.DataType], strict: bool = False) -> DataFrame:
+    """Cast named columns by type name or ``DataType``.
+
+    With ``strict`` a bad value raises (ANSI ``cast``); otherwise it becomes NULL
+    (``try_cast``).  Other columns are untouched and keep their positions.
+    """
+    def conv(c: str) -> Column:
+        t = types[c]
+        return (F.col(c).cast(t) if strict else F.col(c).try_cast(t)).alias(c)
+
+    return df.select(*[conv(c) if c in types else F.col(c) for c in df.columns])
+
+
 def enforce_not_null(df: DataFrame, required: Sequence[str], report: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """``(valid, violations)`` for NOT NULL rules.
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.parsing import pack_long_int, unpack_long_int
 from tablewright.operators.joins import frequent_key_values, hot_key_join
 from tablewright.operators.ordering import expand_folds as generic_expand_folds
-from tablewright.operators.ordering import hash_fraction, kfold_assign
+from tablewright.operators.ordering import expand_splits as generic_expand_splits
+from tablewright.operators.ordering import hash_fraction, holdout_assign, kfold_assign
 from tablewright.tables import broadcast_if_small, has_at_most, read_table, run_folder
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
@@ -205,37 +206,15 @@ HOLDOUT_SPLITS = [("ua", 1, 10), ("ub", 11, 20)]
 
 
 def holdout_test_splits(ratings: DataFrame, splits=HOLDOUT_SPLITS, max_test: int = 100_000) -> DataFrame:
-    """The rating columns plus ``_test_splits``: the splits in which the row is a test row.
-
-    For a split ``(name, start, stop)`` each user's rows numbered ``start..stop`` (1-based,
-    in split order) are candidates; the first ``max_test`` candidates overall are test rows
-    (``max_test <= 0`` means no cap).  Filtering on the row number lets Spark keep at most
-    ``stop`` rows per user in each map task before the shuffle, and the test sets are
-    bounded by ``max_test`` each, so they are broadcast.
-    """
-    rows = ratings.select(*RATING_COLUMNS).withColumn("_rid", F.monotonically_increasing_id())
-    deepest = max(stop for _, _, stop in splits)
-    w = Window.partitionBy("user_id").orderBy(*split_order(), F.col("_rid"))
-    numbered = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= deepest)
-    tests = None
-    for name, start, stop in splits:
-        cand = numbered.where(F.col("_n").between(start, stop))
-        if max_test > 0:
-            cand = cand.orderBy(*split_order(), F.col("_rid")).limit(max_test)
-        part = cand.select("_rid", F.lit(name).alias("split"))
-        tests = part if tests is None else tests.unionByName(part)
-    per_row = tests.groupBy("_rid").agg(F.collect_list("split").alias("_test_splits"))
-    bound = sum(max_test for _ in splits) if max_test > 0 else 0
-    per_row = F.broadcast(per_row) if 0 < bound <= 2_000_000 else per_row
-    return rows.join(per_row, "_rid", "left").select(*RATING_COLUMNS, "_test_splits")
+    """The rating columns plus ``_test_splits``: the splits in which the row is a test row
+    (each user's rows ``start..stop`` in split order, the first ``max_test`` overall)."""
+    return holdout_assign(ratings.select(*RATING_COLUMNS), "user_id", split_order(), splits, max_test,
+                          out="_test_splits")
 
 
 def expand_splits(rows: DataFrame, splits=HOLDOUT_SPLITS) -> DataFrame:
     """One copy of each row per split, 'test' where the row was chosen and 'base' elsewhere."""
-    names = F.array(*[F.lit(n) for n, _, _ in splits])
-    out = rows.withColumn("split", F.explode(names))
-    is_test = F.coalesce(F.array_contains("_test_splits", F.col("split")), F.lit(False))
-    return out.select("split", F.when(is_test, "test").otherwise("base").alias("role"), *RATING_COLUMNS)
+    return generic_expand_splits(rows, [n for n, _, _ in splits], test_splits="_test_splits")
 
 
 def holdout_labels(ratings: DataFrame, splits=HOLDOUT_SPLITS, max_test: int = 100_000) -> DataFrame:

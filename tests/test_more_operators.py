@@ -55,3 +55,26 @@ def test_socket_source_schema_without_connecting(spark):
 
     stream = socket_lines(spark, "localhost", 9)
     assert stream.isStreaming and stream.columns == ["value"]
+
+
+def test_cast_columns_strict_and_lenient(spark):
+    import pytest
+
+    df = spark.createDataFrame([("1", "x"), ("two", "y")], "n string, s string")
+    lenient = C.cast_columns(df, {"n": "int"})
+    assert [r.n for r in lenient.collect()] == [1, None] and lenient.columns == ["n", "s"]
+    with pytest.raises(Exception):
+        C.cast_columns(df, {"n": "int"}, strict=True).collect()
+
+
+def test_holdout_assign_caps_and_numbers_per_group(spark):
+    # Group "h" is busy, "q" quiet; rows are (group, t).
+    rows = [("h", t) for t in range(30)] + [("q", t) for t in range(5)]
+    df = spark.createDataFrame(rows, "g string, t long")
+    tagged = O.holdout_assign(df, "g", [F.col("t")], [("a", 1, 3), ("b", 4, 6)], max_test=4)
+    out = O.expand_splits(tagged, ["a", "b"])
+    assert out.count() == 2 * len(rows)
+    tests = {(r.split, r.g, r.t) for r in out.where("role = 'test'").collect()}
+    # Candidates of split a: t 0-2 of both groups; the first 4 overall by t are t 0,0,1,1.
+    assert tests >= {("a", "h", 0), ("a", "q", 0), ("a", "h", 1), ("a", "q", 1)}
+    assert len([x for x in tests if x[0] == "a"]) == 4 and len([x for x in tests if x[0] == "b"]) == 4
