@@ -78,3 +78,17 @@ def test_holdout_assign_caps_and_numbers_per_group(spark):
     # Candidates of split a: t 0-2 of both groups; the first 4 overall by t are t 0,0,1,1.
     assert tests >= {("a", "h", 0), ("a", "q", 0), ("a", "h", 1), ("a", "q", 1)}
     assert len([x for x in tests if x[0] == "a"]) == 4 and len([x for x in tests if x[0] == "b"]) == 4
+
+
+def test_stream_transforms_accept_batch_input(spark, odd):
+    from tablewright.streaming import jobs
+
+    quotes = spark.read.parquet(odd + "/quotes.parquet")
+    by_sql = jobs.trend_rows_sql(spark, quotes)
+    by_columns = jobs.trend_rows(quotes)
+    assert sorted(by_sql.collect(), key=str) == sorted(by_columns.collect(), key=str)
+    plain = jobs.high_windows(quotes, "10 days")
+    marked = jobs.high_windows(quotes, "10 days", watermark="30 days")
+    assert sorted(plain.collect(), key=str) == sorted(marked.collect(), key=str)
+    # Every row falls in exactly one tumbling window.
+    assert plain.groupBy("ticker", "window_start").count().where("count > 1").count() == 0
