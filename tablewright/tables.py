@@ -25,19 +25,15 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
     On a cluster this must be a shared file system (``spark.checkpoint.dir``).  Only a
-    local-mode session without the setting gets a fresh temporary folder, and the
-    setting is then recorded on the session so later calls agree.
+    local-mode session without the setting gets a fresh temporary folder, which Spark then
+    remembers as its checkpoint folder, so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="tablewright-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -46,6 +42,17 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the scratch root and return it read back.
+
+    What follows no longer depends on the steps before, so nothing is computed twice and a
+    lost executor costs only a re-read.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python's ``os`` functions can use the path."""
     return path[5:] if path.startswith("file:") else path
