@@ -77,18 +77,35 @@ def segments(data: np.ndarray, edges: np.ndarray, length: int) -> tuple[np.ndarr
     return hashes[anchor[starts]], starts, ends - starts + length
 
 
+def _order(keys: np.ndarray, key_bits: int) -> np.ndarray:
+    """Places in the order of their keys; sorting is much faster if key and place fit one number."""
+    bits = len(keys).bit_length()
+    if key_bits + bits > 64:
+        return np.argsort(keys)
+    packed = keys << np.uint64(bits) | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & np.uint64((1 << bits) - 1)).astype(np.int64)
+
+
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     """Places of ``data`` sorted by the ``depth`` bytes or more that follow."""
-    order = np.argsort(keys := _words(data), kind="stable")
-    known = 8
+    bits = len(data).bit_length()
+    ranks = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint64)[data]
+    width = int(ranks.max()).bit_length()
+    known = (64 - bits) // width
+    keys = np.zeros(len(data), np.uint64)
+    for step in range(known):
+        keys <<= np.uint64(width)
+        keys[: max(0, len(data) - step)] |= ranks[step:]
+    order = _order(keys, known * width)
     while True:
-        ranks = np.empty(len(data), np.uint64)
-        ranks[order] = np.cumsum(np.concatenate([[0], keys[order][1:] != keys[order][:-1]]))
+        sorted_keys = keys[order]
+        ranks[order] = np.cumsum(np.concatenate([[0], sorted_keys[1:] != sorted_keys[:-1]]))
         if known >= depth or int(ranks[order[-1]]) == len(data) - 1:
             return order
-        later = np.zeros(len(data), np.uint64)
-        later[:-known] = ranks[known:] + np.uint64(1)
-        order = np.argsort(keys := ranks << np.uint64(32) | later, kind="stable")
+        keys = ranks << np.uint64(bits)
+        keys[:-known] |= ranks[known:] + np.uint64(1)
+        order = _order(keys, 2 * bits)
         known *= 2
 
 
