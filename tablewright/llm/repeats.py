@@ -31,7 +31,7 @@ from tablewright.tables import stored
 #: Bytes that an anchor's hash covers.
 GRAM = 24
 #: Different segments around one anchor that are searched together.
-MANY = 1000
+MANY = 10_000
 #: Bytes of segments in one Burrows-Wheeler transform.
 AT_ONCE = 1 << 20
 
