@@ -131,7 +131,7 @@ def pack_documents(
             return pa.record_batch(columns, names=[c.split()[0] for c in schema.split(", ")])
 
         for batch in batches:
-            for rows in slices(batch, "text", 4 << 20):
+            for rows in slices(batch, "text", 2 << 20):
                 new, starts = encode.encode(rows.column("text"))
                 new = np.insert(new, starts[1:], end_id)
                 starts = starts + np.arange(len(starts))

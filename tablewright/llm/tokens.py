@@ -17,7 +17,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words remembered by one Python worker before its memory is emptied.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 250_000
 
 #: Space-separated text that is left whole for the library: apostrophes, reserved tokens,
 #: control characters and everything that Unicode composition may change.
@@ -59,7 +59,7 @@ class TextEncoder:
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         """The row of each word in this worker's memory; new words are encoded first."""
-        if len(self.rows) > MAX_WORDS:
+        if len(self.rows) > MAX_WORDS or len(self.runs) > MAX_WORDS:
             self._forget()
         new = [w for w in words if w not in self.rows]
         if new:
@@ -93,7 +93,7 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20):
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
     """Cut a batch so that each part holds about ``most_bytes`` of ``column``, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes.astype(np.int64)) // most_bytes
