@@ -7,6 +7,7 @@ encoding; this module splits, looks up and puts the ids back in order.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -16,8 +17,8 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-#: Words remembered by one Python worker before its memory is emptied.
-MAX_WORDS = 250_000
+#: Words, and runs within them, that one Python worker remembers before it starts anew.
+MAX_WORDS, MAX_RUNS = 300_000, 800_000
 
 #: Space-separated text that is left whole for the library: apostrophes, reserved tokens,
 #: control characters and everything that Unicode composition may change.
@@ -39,35 +40,38 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        #: Ids as the bytes of 32-bit numbers; a run takes far longer to encode than to remember.
+        self.runs: dict[str, bytes] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self.runs: dict[str, list[int]] = {}
         self.rows: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
-    def _encode_run(self, run: str) -> list[int]:
-        ids = self.runs[run] = self.tokenizer.encode(run, add_special_tokens=False).ids
-        return ids
-
-    def _encode_word(self, word: str) -> list[int]:
-        runs = [word] if WHOLE.search(word) else RUNS.findall(word.lower())
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of every word; runs not seen before go to the library together."""
         known = self.runs
-        return [i for r in runs for i in (known.get(r) or self._encode_run(r))]
+        if len(known) > MAX_RUNS:
+            known.clear()
+        runs = [[w] if WHOLE.search(w) else RUNS.findall(w.lower()) for w in words]
+        new = [r for r in dict.fromkeys(chain.from_iterable(runs)) if r not in known]
+        for run, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[run] = array("I", coded.ids).tobytes()
+        return [b"".join([known[r] for r in of]) for of in runs]
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         """The row of each word in this worker's memory; new words are encoded first."""
-        if len(self.rows) > MAX_WORDS or len(self.runs) > MAX_WORDS:
+        if len(self.rows) > MAX_WORDS:
             self._forget()
         new = [w for w in words if w not in self.rows]
         if new:
-            parts = list(map(self._encode_word, new))
-            lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+            parts = self._encode_words(new)
+            lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
             first, at = len(self.rows), len(self.ids)
             self.rows.update(zip(new, range(first, first + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(parts), np.uint32, lengths.sum())])
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(parts), np.uint32)])
             self.starts = np.concatenate([self.starts, at + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
         return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
