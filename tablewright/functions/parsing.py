@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-text patterns for the quantity and number rules.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DIGITS_POINT_DIGITS = r"^[0-9]+\.[0-9]+$"
+# Whole-text patterns for the quantity and number rules; ``$`` would also match before a final line break.
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+DIGITS_POINT_DIGITS = r"^[0-9]+\.[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

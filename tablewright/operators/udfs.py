@@ -40,12 +40,16 @@ def register_sql_udf(spark: SparkSession, name: str, fn: Callable, return_type:
 
 def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                    with_index: bool = False) -> DataFrame:
-    """Run ``fn`` over each partition's Arrow batches; ``with_index`` adds ``partition``."""
+    """Run ``fn`` once over each partition that has rows; ``with_index`` adds ``partition``.
+
+    A whole partition is in memory at once, so keep partitions small.
+    """
     src = df.withColumn("partition", F.spark_partition_id()) if with_index else df
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield fn(pdf)
+        held = [pdf for pdf in batches if len(pdf)]
+        if held:
+            yield fn(pd.concat(held, ignore_index=True))
 
     return src.mapInPandas(run, schema)
 

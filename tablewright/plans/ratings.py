@@ -180,11 +180,13 @@ def rating_global_stats(ratings: DataFrame) -> DataFrame:
 def ratings_sample(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample of rating rows, the same whatever the partitioning.
 
-    The keep decision is a seeded hash of each row's source file and row position, so
-    exact repeated rows are decided independently and re-runs agree.
+    Identical rows are counted and their copies numbered, and a seeded hash of content and
+    copy number decides on each, so neither file layout nor row order matters.
     """
-    key = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    return ratings.where(hash_fraction(key, seed) < F.lit(fraction)).select(*RATING_COLUMNS)
+    copies = ratings.groupBy(*RATING_COLUMNS).count()
+    numbered = copies.select(*RATING_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), "count")).alias("_copy"))
+    key = [F.col(c) for c in (*RATING_COLUMNS, "_copy")]
+    return numbered.where(hash_fraction(key, seed) < F.lit(fraction)).select(*RATING_COLUMNS)
 
 
 def kfold_test_folds(ratings: DataFrame, k: int = 5) -> DataFrame:
@@ -241,7 +243,7 @@ def write_split_sets(rows: DataFrame, expand, part_cols: list[str], path: str) -
 def title_name_and_year(titles: DataFrame) -> DataFrame:
     """Name and four-digit year from titles shaped ``Name (yyyy)``; otherwise year NULL."""
     t = F.rtrim("title")
-    pattern = r"(?s)^(.*) \((\d{4})\)$"
+    pattern = r"(?s)^(.*) \((\d{4})\)\z"
     has_year = t.rlike(pattern)
     return titles.select(
         "item_id",

@@ -9,23 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.parsing import json_object_fields, normalized_code
+from tablewright.functions.parsing import normalized_code
 from tablewright.tables import read_table
 
-SALES_SCHEMA = "country string, sales_count int"
-
-
 def decode_sales_value(value: str | Column = "value") -> Column:
     """``struct<country, sales_count>`` from the binary value.
 
-    Only a complete JSON object counts; country is kept exactly as written and
-    sales_count must be a JSON integer within int range (otherwise NULL).
+    Only a complete, strict JSON object counts.  ``country`` is kept exactly as written if it
+    is a JSON string, and ``sales_count`` if it is a JSON integer within int range; otherwise
+    they are NULL.
     """
     v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    parsed = json_object_fields(text, SALES_SCHEMA)
-    complete = F.rtrim(text).endswith("}")
-    return F.when(complete, parsed)
+    # As the only entry of an array, the object can have nothing after it but white space.
+    parsed = F.try_parse_json(F.concat(F.lit("["), v.cast("string"), F.lit("]")))
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    alone = kind("$[0]").startswith("OBJECT") & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    country = F.when(kind("$[0].country") == "STRING", F.try_variant_get(parsed, "$[0].country", "string"))
+    count = F.when(kind("$[0].sales_count") == "BIGINT", F.try_variant_get(parsed, "$[0].sales_count", "int"))
+    return F.when(alone, F.struct(country.alias("country"), count.alias("sales_count")))
 
 
 def decode_messages(records: DataFrame) -> DataFrame:

@@ -74,12 +74,12 @@ def staff_above_department_average(staff: DataFrame, departments: DataFrame) ->
     """Employees paid strictly more than their department's mean salary.
 
     The means are an aggregate (combined map-side) joined back, not a window, so a large
-    department never has to fit one task; adaptive execution broadcasts the small table of
-    means at run time.
+    department never has to fit one task.  They have at most one row for each row of
+    ``departments``, so they are broadcast and the staff are not shuffled by department.
     """
     s = salaried_staff(staff, departments)
     avgs = s.groupBy("dept_name").agg(F.avg("salary").alias("dept_avg"))
-    return s.join(avgs, "dept_name").where(F.col("salary") > F.col("dept_avg")).select(
+    return s.join(F.broadcast(avgs), "dept_name").where(F.col("salary") > F.col("dept_avg")).select(
         "dept_name", "emp_id", "emp_name", "salary", "dept_avg"
     )
 

@@ -90,7 +90,6 @@ def rest_ingest(
     batch_size: int = 20,
     page_size: int = 100,
     first_page: int = 1,
-    max_pages: int = 10_000_000,
 ) -> int:
     """Request pages in batches of ``batch_size`` and append each batch's results to Parquet.
 
@@ -102,7 +101,7 @@ def rest_ingest(
     """
     page = first_page
     used = 0
-    while page < first_page + max_pages:
+    while True:
         requests = spark.range(page, page + batch_size).select(F.col("id").cast("int").alias("page"))
         # Written once per batch, so the stop decision and the appended rows see the same answers.
         batch_path = f"{out_path}/_batches/{page}"

@@ -79,10 +79,10 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
-    Each task stops after ``max_rows + 1`` rows, so the check costs at most that many rows
-    per partition however large the input is.
+    Rows are counted where they are and only the counts travel; for a stored table Spark
+    reads no column for it.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:

@@ -178,9 +178,8 @@ def test_udfs_null_safe_and_partitions(spark):
     df = spark.createDataFrame([("ab",), (None,)], "s string")
     up = U.scalar_udf(U.null_safe(lambda s: s.upper(), ""), "string")
     assert sorted(r.u for r in df.select(up("s").alias("u")).collect()) == ["", "AB"]
-    sums = U.map_partitions(spark.range(100).repartition(4), lambda p: p.assign(id=p["id"]).agg({"id": "sum"}).to_frame().T,
-                            "id long")
-    assert sums.agg(F.sum("id")).first()[0] == sum(range(100))
+    sums = U.map_partitions(spark.range(0, 50_000, 1, 2), lambda p: p.agg({"id": "sum"}).to_frame().T, "id long").collect()
+    assert len(sums) == 2 and sum(r.id for r in sums) == sum(range(50_000))
 
 
 def test_file_round_trips(spark, tmp_path):
