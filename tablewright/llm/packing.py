@@ -97,7 +97,9 @@ def pack_documents(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        stop_ids = np.array([i for t, i in encode.tokenizer.get_vocab().items() if re.fullmatch(r"[^\w\s]*[.!?][^\w\s]*(</w>)?", t)])
+        vocabulary = encode.tokenizer.get_vocab()
+        ends_sentence = np.zeros(max([end_id, *vocabulary.values()]) + 1, bool)
+        ends_sentence[[i for t, i in vocabulary.items() if re.fullmatch(r"[^\w\s]*[.!?][^\w\s]*(</w>)?", t)]] = True
         number = TaskContext.get().partitionId() << 40
         # Tokens not yet packed; for each of their documents its id, size and the place where it begins.
         ids, names, sizes, begins = np.zeros(0, np.uint32), [], [], []
@@ -106,7 +108,7 @@ def pack_documents(
             nonlocal ids, names, sizes, begins, number
             first = np.array(begins, np.int64)
             edges = np.concatenate([[0], first[1:], [len(ids)]])
-            stops = np.flatnonzero(np.isin(ids[:-1], stop_ids)) + 1
+            stops = np.flatnonzero(ends_sentence[ids[:-1]]) + 1
             places, penalties = cut_places(edges, stops, ending, length)
             cuts = places[best_cuts(places, penalties, length, exempt if ending else exempt[-3:])]
             if not ending:  # what follows may make another end of the last sequence better
@@ -131,7 +133,7 @@ def pack_documents(
             return pa.record_batch(columns, names=[c.split()[0] for c in schema.split(", ")])
 
         for batch in batches:
-            for rows in slices(batch, "text", 2 << 20):
+            for rows in slices(batch, "text"):
                 new, starts = encode.encode(rows.column("text"))
                 new = np.insert(new, starts[1:], end_id)
                 starts = starts + np.arange(len(starts))

@@ -18,7 +18,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words, and runs within them, that one Python worker remembers before it starts anew.
-MAX_WORDS, MAX_RUNS = 300_000, 800_000
+MAX_WORDS, MAX_RUNS = 500_000, 600_000
 
 #: Space-separated text that is left whole for the library: apostrophes, reserved tokens,
 #: control characters and everything that Unicode composition may change.
