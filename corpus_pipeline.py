@@ -40,8 +40,11 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of training sequences with their ids."""
-    return packing.pack_documents(docs, tokenizer_file(), with_ids=True)
+    """Pieces of training sequences with their ids.
+
+    Executors still hold memory of the stages before, so this one is to remember fewer words.
+    """
+    return packing.pack_documents(docs, tokenizer_file(), with_ids=True, tokens_at_once=1 << 18, remembered_words=100_000)
 
 
 STAGES = [

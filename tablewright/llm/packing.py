@@ -82,7 +82,7 @@ def cut_places(edges: np.ndarray, stops: np.ndarray, ending: bool, length: int)
 
 def pack_documents(
     df: DataFrame, tokenizer: str, end_id: int = 1, length: int = 2048, with_ids: bool = False,
-    doc_id: str = "doc_id", text: str = "text", tokens_at_once: int = 1 << 20,
+    doc_id: str = "doc_id", text: str = "text", tokens_at_once: int = 1 << 20, remembered_words: int = 500_000,
 ) -> DataFrame:
     """Pack every token of every document; return the pieces that the sequences consist of.
 
@@ -90,13 +90,14 @@ def pack_documents(
     A row says which tokens of which document (``start``, ``length``) stand where (``sequence_id``,
     ``offset``), with their checksum and, if asked for, the ids themselves.  A sequence is to be
     padded to ``length`` unless it holds a power of two.  A null text is empty and still gives its
-    ``end_id``; rows with one id are packed one by one; other columns are not read.
+    ``end_id``; rows with one id are packed one by one; other columns are not read.  Smaller
+    ``tokens_at_once`` and ``remembered_words`` take less of a worker's memory and more time.
     """
     schema = PIECES + ", ids array<int>" * with_ids
     exempt = [1 << k for k in range(length.bit_length() - 1)]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, remembered_words)
         vocabulary = encode.tokenizer.get_vocab()
         ends_sentence = np.zeros(max([end_id, *vocabulary.values()]) + 1, bool)
         ends_sentence[[i for t, i in vocabulary.items() if re.fullmatch(r"[^\w\s]*[.!?][^\w\s]*(</w>)?", t)]] = True
@@ -133,7 +134,7 @@ def pack_documents(
             return pa.record_batch(columns, names=[c.split()[0] for c in schema.split(", ")])
 
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", 4 * tokens_at_once):
                 new, starts = encode.encode(rows.column("text"))
                 new = np.insert(new, starts[1:], end_id)
                 starts = starts + np.arange(len(starts))

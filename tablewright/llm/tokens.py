@@ -17,9 +17,6 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-#: Words, and runs within them, that one Python worker remembers before it starts anew.
-MAX_WORDS, MAX_RUNS = 500_000, 600_000
-
 #: Space-separated text that is left whole for the library: apostrophes, reserved tokens,
 #: control characters and everything that Unicode composition may change.
 WHOLE = regex.compile(r"['\x00-\x1f\x7f-\xa0\xad\u0300-\U0010ffff]|<\|")
@@ -36,10 +33,15 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes Arrow string arrays; remembers the ids of the words it has seen."""
+    """Encodes Arrow string arrays; remembers the ids of the words it has seen.
+
+    ``remembered`` bounds the words, and the runs within them, that are kept before the encoder
+    starts anew; each takes about 200 bytes.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int):
         self.tokenizer = Tokenizer.from_file(path)
+        self.remembered = remembered
         #: Ids as the bytes of 32-bit numbers; a run takes far longer to encode than to remember.
         self.runs: dict[str, bytes] = {}
         self._forget()
@@ -53,7 +55,7 @@ class TextEncoder:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of every word; runs not seen before go to the library together."""
         known = self.runs
-        if len(known) > MAX_RUNS:
+        if len(known) > self.remembered:
             known.clear()
         runs = [[w] if WHOLE.search(w) else RUNS.findall(w.lower()) for w in words]
         new = [r for r in dict.fromkeys(chain.from_iterable(runs)) if r not in known]
@@ -63,7 +65,7 @@ class TextEncoder:
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         """The row of each word in this worker's memory; new words are encoded first."""
-        if len(self.rows) > MAX_WORDS:
+        if len(self.rows) > self.remembered:
             self._forget()
         new = [w for w in words if w not in self.rows]
         if new:
@@ -91,10 +93,10 @@ class TextEncoder:
         return self.ids[ragged(self.starts[word], lengths)], ends[bounds - bounds[0]]
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+@lru_cache(maxsize=1)
+def encoder(path: str, remembered: int = 500_000) -> TextEncoder:
     """The worker's encoder for a tokenizer file; it lives as long as the worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
