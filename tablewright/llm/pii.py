@@ -76,7 +76,7 @@ FINDERS: dict[str, Callable[[str], Iterator[tuple[int, int]]]] = {
     "card": _matching(CARD, lambda t: 13 <= len(_digits(t)) <= 19 and luhn(t)),
     "phone": _matching(PHONE, lambda t: 9 <= len(_digits(t)) <= 15),
     "iban": _matching(IBAN, mod97),
-    "national_id": _matching(NATIONAL_ID, lambda t: t[:3] not in ("000", "666") and t[4:6] != "00" and t[7:] != "0000"),
+    "national_id": _matching(NATIONAL_ID, lambda t: t[:3] not in ("000", "666") and t[0] != "9" and t[4:6] != "00" and t[7:] != "0000"),
 }
 
 
