@@ -87,7 +87,7 @@ def _found(text: Column, kind: str) -> Column:
     return F.when(text.rlike(GATES[kind]), F.filter(spans, counted)).otherwise(F.array().cast(SPANS))
 
 
-def secrets_report(df: DataFrame, ratios: list[float], threshold: float = 0.5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def secrets_report(df: DataFrame, ratios: list[float], threshold: float = 0.0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Secrets in each text: n_assign, n_access, n_hex, base_sha256, spans.
 
     Spans are written kind:start:end in the order of start and then of KINDS, in characters.  A
