@@ -1,28 +1,35 @@
-"""Token ids of whole text columns, by a tokenizer that drops white space.
+"""Token ids of whole text columns, by a byte-level BPE tokenizer that drops white space.
 
 Such a tokenizer never joins characters across white space, so every distinct
 space-separated piece of a batch needs encoding only once.  The tokenizers library does all
-encoding; this module splits, looks up and puts the ids back in order.
+encoding; this module splits, looks up and puts the ids back in order.  Plain runs of letters go to the
+library's model at once, which takes a quarter of the time of its normalizing and splitting steps.
 """
 
 from __future__ import annotations
 
 from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Space-separated text that is left whole for the library: apostrophes, reserved tokens,
 #: control characters and everything that Unicode composition may change.
 WHOLE = regex.compile(r"['\x00-\x1f\x7f-\xa0\xad\u0300-\U0010ffff]|<\|")
 
-#: Runs of letters, single numbers and runs of other characters are encoded independently.
-RUNS = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Runs of letters, single numbers and runs of other characters are encoded independently; a line break parts words.
+RUNS = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letters that stand for bytes without a printable character of their own, in the order of the bytes."""
+    letters = ByteLevel.alphabet()
+    return dict(zip([b for b in range(256) if chr(b) not in letters], sorted(c for c in letters if ord(c) > 255)))
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -41,6 +48,8 @@ class TextEncoder:
 
     def __init__(self, path: str, remembered: int):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
         self.remembered = remembered
         #: Ids as the bytes of 32-bit numbers; a run takes far longer to encode than to remember.
         self.runs: dict[str, bytes] = {}
@@ -52,16 +61,20 @@ class TextEncoder:
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of every word; runs not seen before go to the library together."""
+    def _encode_words(self, words: list[str]) -> tuple[bytes, np.ndarray]:
+        """Ids of all words, and how many each has; none of them matches WHOLE."""
         known = self.runs
         if len(known) > self.remembered:
             known.clear()
-        runs = [[w] if WHOLE.search(w) else RUNS.findall(w.lower()) for w in words]
-        new = [r for r in dict.fromkeys(chain.from_iterable(runs)) if r not in known]
-        for run, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[run] = array("I", coded.ids).tobytes()
-        return [b"".join([known[r] for r in of]) for of in runs]
+        known["\n"] = b""
+        runs = RUNS.findall("\n".join([*words, ""]).lower())
+        for run in set(runs).difference(known):
+            letters = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
+            known[run] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        coded = [known[run] for run in runs]
+        ends = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))) // 4
+        last = np.fromiter(map("\n".__eq__, runs), bool, len(runs))
+        return b"".join(coded), np.diff(ends[last], prepend=0)
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         """The row of each word in this worker's memory; new words are encoded first."""
@@ -69,11 +82,14 @@ class TextEncoder:
             self._forget()
         new = [w for w in words if w not in self.rows]
         if new:
-            parts = self._encode_words(new)
-            lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+            whole = dict.fromkeys(filter(WHOLE.search, new))
+            plain = [w for w in new if w not in whole] if whole else new
+            ids, lengths = self._encode_words(plain)
+            others = [coded.ids for coded in self.tokenizer.encode_batch_fast(list(whole), add_special_tokens=False)]
+            lengths = np.concatenate([lengths, np.array([len(o) for o in others], np.int64)])
             first, at = len(self.rows), len(self.ids)
-            self.rows.update(zip(new, range(first, first + len(new))))
-            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(parts), np.uint32)])
+            self.rows.update(zip([*plain, *whole], range(first, first + len(new))))
+            self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.uint32), *[np.array(o, np.uint32) for o in others]])
             self.starts = np.concatenate([self.starts, at + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
         return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
