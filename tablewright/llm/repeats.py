@@ -230,7 +230,8 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     ``docs`` has a key ``doc`` and a ``text`` that is never null.
     """
     every = stored(docs.mapInArrow(_segments(length), "doc long, start long, size long, anchor long, content long"), "segments")
-    again = every.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Stored by itself, so that Spark can split an anchor with very many segments in the join.
+    again = stored(every.groupBy("anchor").count().filter("count > 1").select("anchor"), "segments")
     known = stored(every.join(again, "anchor"), "segments")
     different = stored(
         known.groupBy("content").agg(F.count("*").alias("n"), F.min(F.struct("anchor", "doc", "start", "size")).alias("one")).select("content", "n", "one.*"),
