@@ -345,12 +345,9 @@ def frequent_event_types(events: DataFrame, support: float = 0.15) -> DataFrame:
 
 
 def brand_name_words(part: DataFrame) -> DataFrame:
-    """Per brand: all words of its part names in one sorted list, repeats kept."""
-    from tablewright.operators.aggregates import merge_arrays
-
-    words = part.select("p_brand", F.split("p_name", " ", -1).alias("words"))
-    out = merge_arrays(words, ["p_brand"], "words", out="name_words")
-    return out.select("p_brand", "name_words", F.size("name_words").cast("long").alias("n_words"))
+    """How often each word stands in the part names of each brand."""
+    words = part.select("p_brand", F.explode(F.split("p_name", " ", -1)).alias("word"))
+    return words.groupBy("p_brand", "word").agg(F.count("*").alias("n_words"))
 
 
 def lineitem_flag_status_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +394,6 @@ FROM events GROUP BY event_type HAVING count(*) * 20 >= 3 * (SELECT count(*) FRO
 """
 
 BRAND_NAME_WORDS_SQL = """
-SELECT p_brand, list_sort(flatten(list(string_split(p_name, ' ')))) AS name_words,
-       len(flatten(list(string_split(p_name, ' ')))) AS n_words
-FROM part GROUP BY p_brand
+SELECT p_brand, word, count(*) AS n_words
+FROM (SELECT p_brand, unnest(string_split(p_name, ' ')) AS word FROM part) GROUP BY p_brand, word
 """

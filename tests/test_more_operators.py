@@ -92,3 +92,10 @@ def test_stream_transforms_accept_batch_input(spark, odd):
     assert sorted(plain.collect(), key=str) == sorted(marked.collect(), key=str)
     # Every row falls in exactly one tumbling window.
     assert plain.groupBy("ticker", "window_start").count().where("count > 1").count() == 0
+
+
+def test_merge_arrays_keeps_repeats_in_order(spark):
+    from tablewright.operators.aggregates import merge_arrays
+
+    df = spark.createDataFrame([(1, [2, 1]), (1, [3, 1]), (2, [5])], "k int, v array<int>")
+    assert {r["k"]: r["merged"] for r in merge_arrays(df, ["k"], "v").collect()} == {1: [1, 1, 2, 3], 2: [5]}
