@@ -83,6 +83,22 @@ def money(c: str | Column, precision: int = 18) -> Column:
     return _col(c).cast(f"decimal({precision},2)")
 
 
+def whole_json_object(text: str | Column) -> Column:
+    """Strict JSON text as a variant if it is one complete object, else NULL."""
+    # As the only entry of an array, the object can have nothing after it but white space.
+    parsed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    first = F.try_variant_get(parsed, "$[0]", "variant")
+    alone = F.schema_of_variant(first).startswith("OBJECT") & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(alone, first)
+
+
+def json_field(json_object: Column, path: str, type_name: str) -> Column:
+    """A text (``string``) or integer (``int``, ``bigint``) field; NULL if absent or of another JSON type."""
+    kind = F.schema_of_variant(F.try_variant_get(json_object, path, "variant"))
+    wanted = "STRING" if type_name == "string" else "BIGINT"
+    return F.when(kind == wanted, F.try_variant_get(json_object, path, type_name))
+
+
 def json_object_fields(text: str | Column, schema: str) -> Column:
     """Parse JSON object text into a struct; anything but a complete object gives NULL.
 

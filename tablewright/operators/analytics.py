@@ -11,19 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.tables import broadcast_if_small
 
 
 def relational_division(facts: DataFrame, required: DataFrame, entity: str, item: str) -> DataFrame:
     """Entities having every required item (each counted once, other items ignored).
 
-    The required set is broadcast after a size check; each entity's set of matched items
+    Each entity's set of matched items
     (never larger than the required set) is combined map-side and shuffled once, so an
     entity with many rows never gathers them in one task.
     """
     need = required.select(F.col(item)).distinct()
     n_required = need.count()
-    matched = facts.select(entity, item).join(broadcast_if_small(need), item, "left_semi")
+    matched = facts.select(entity, item).join(need, item, "left_semi")
     return (
         matched.groupBy(entity).agg(F.size(F.collect_set(item)).alias("_n"))
         .where(F.col("_n") == F.lit(n_required)).select(entity)
@@ -77,7 +76,7 @@ def count_across_columns(wide: DataFrame, cols: Sequence[str], dim: DataFrame |
     counts = long.groupBy("id").agg(F.count(F.lit(1)).alias("appearances"))
     if dim is None:
         return counts
-    d = broadcast_if_small(dim.withColumnRenamed(dim_key, "id"))
+    d = dim.withColumnRenamed(dim_key, "id")
     return counts.join(d, "id")
 
 
@@ -124,7 +123,7 @@ def multi_join(base: DataFrame, steps: Sequence[tuple[DataFrame, Column | str |
 
 
 def consecutive_runs(df: DataFrame, by: Sequence[str] | str, order: Sequence[Column | str], status: str,
-                     aggs: dict[str, Column] | None = None, min_hot_rows: int = 1_000_000) -> DataFrame:
+                     aggs: dict[str, Column] | None = None) -> DataFrame:
     """Gaps and islands: one row per maximal run of equal ``status`` (NULL equals NULL).
 
     Rows are numbered within the group (``i``) and within (group, status) (``j``); rows of
@@ -135,8 +134,8 @@ def consecutive_runs(df: DataFrame, by: Sequence[str] | str, order: Sequence[Col
     from tablewright.operators.ordering import row_number_by
 
     keys = [by] if isinstance(by, str) else list(by)
-    i = row_number_by(df, keys, order, out="_i", min_hot_rows=min_hot_rows)
-    ij = row_number_by(i, keys + [status], order, out="_j", min_hot_rows=min_hot_rows)
+    i = row_number_by(df, keys, order, out="_i")
+    ij = row_number_by(i, keys + [status], order, out="_j")
     runs = ij.withColumn("_run", F.col("_i") - F.col("_j"))
     extra = [e.alias(n) for n, e in (aggs or {}).items()]
     return runs.groupBy(*keys, status, "_run").agg(*extra, F.count(F.lit(1)).alias("n")).drop("_run")

@@ -1,7 +1,8 @@
-"""Joins: size-checked broadcasts, binned range and floor joins, and skew-resistant equi-joins.
+"""Joins: lookups, range and floor joins as equi-joins, and skew-resistant equi-joins.
 
 Every operator here returns exactly the rows of the plain join it stands for; the
-variants differ only in how the work is spread over tasks.
+variants differ only in how the work is spread over tasks.  Spark broadcasts a side whose
+size it finds small; nothing here forces it to.
 """
 
 from __future__ import annotations
@@ -9,12 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.tables import broadcast_if_small, has_at_most
-
-LONG_MAX = (1 << 63) - 1
+from tablewright.operators.ordering import global_index
 
 
 def _names(cols: Sequence[str] | str) -> list[str]:
@@ -45,133 +44,68 @@ def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str] | str, how
     return l.join(r, cond, how).select(*key_cols, *rest_l, *rest_r)
 
 
-def broadcast_join(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str | Column, how: str = "inner",
-                   max_rows: int = 2_000_000) -> DataFrame:
-    """Join a dimension without shuffling the fact table, when the dimension is proven small."""
-    return fact.join(broadcast_if_small(dim, max_rows), on, how)
-
-
-def lookup_enrich(df: DataFrame, key: str, mapping: DataFrame, mapping_key: str, value_cols: Sequence[str],
-                  max_rows: int = 2_000_000) -> DataFrame:
+def lookup_enrich(df: DataFrame, key: str, mapping: DataFrame, mapping_key: str,
+                  value_cols: Sequence[str]) -> DataFrame:
     """Dictionary lookup: adds ``value_cols`` for ``key``; unknown keys give NULL.
 
     ``mapping`` must have unique keys, so the row count never changes.
     """
     m = mapping.select(F.col(mapping_key).alias("_lookup_key"), *value_cols)
-    out = df.join(broadcast_if_small(m, max_rows), df[key] == m["_lookup_key"], "left")
+    out = df.join(m, df[key] == m["_lookup_key"], "left")
     return out.drop("_lookup_key")
 
 
-def _power_of_two_at_least(x: float) -> int:
-    w = 1
-    while w < x:
-        w <<= 1
-    return w
-
-
-def choose_bin_width(ranges: DataFrame, lo: str, hi: str) -> int:
-    """A power-of-two bin width near the median range width (one small aggregate)."""
-    row = ranges.agg(F.percentile_approx(F.col(hi) - F.col(lo) + 1, 0.5).alias("w")).first()
-    width = row["w"] if row and row["w"] else 1
-    return _power_of_two_at_least(max(1, int(width)))
-
-
-def range_join(
-    points: DataFrame,
-    ranges: DataFrame,
-    x: str,
-    lo: str,
-    hi: str,
-    how: str = "left",
-    bin_width: int | None = None,
-    max_bins: int = 1024,
-    max_broadcast_rows: int = 5_000_000,
-) -> DataFrame:
-    """Theta join ``lo <= x <= hi`` (both ends inclusive) as an equi-join on bins.
-
-    Each range is exploded into the fixed-width bins it touches; each point looks up its
-    own bin, and the exact test runs on the few candidates there.  Ranges covering more
-    than ``max_bins`` bins are matched in a separate branch by a plain inequality join,
-    so one very wide range cannot blow up the bin table.  ``how`` is 'inner' or 'left';
+def _block(value: Column, level: Column) -> Column:
+    """The aligned block of ``2 ** level`` numbers that holds ``value``."""
+    return F.call_function("shiftright", F.floor(value).cast("long"), level)
+
+
+def range_join(points: DataFrame, ranges: DataFrame, x: str, lo: str, hi: str, how: str = "left") -> DataFrame:
+    """Theta join ``lo <= x <= hi`` (both ends inclusive) as an equi-join on blocks.
+
+    A range is entered in the one or two aligned power-of-two blocks at least as wide as
+    itself, whatever its width.  Each distinct ``x`` looks up its block once for each block
+    size in use (64 at most), and the exact test runs on the candidates there, so wide and
+    narrow, nested and overlapping ranges take the same path.  ``how`` is 'inner' or 'left';
     a left join gives a point with no range exactly one row padded with NULLs.
     Output columns: all point columns, then all range columns.
     """
     if how not in ("inner", "left"):
         raise ValueError("range_join supports 'inner' and 'left'")
-    w = bin_width or choose_bin_width(ranges, lo, hi)
-    rcols = ranges.columns
-    rng = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    rng = rng.withColumns({"_b_lo": F.floor(F.col(lo) / w), "_b_hi": F.floor(F.col(hi) / w)})
-    narrow = rng.where(F.col("_b_hi") - F.col("_b_lo") < max_bins)
-    wide = rng.where(F.col("_b_hi") - F.col("_b_lo") >= max_bins).select(*rcols)
-    bins = narrow.withColumn("_bin", F.explode(F.sequence("_b_lo", "_b_hi"))).select("_bin", *rcols)
-
-    pts = points.withColumn("_bin", F.floor(F.col(x) / w))
-    b = broadcast_if_small(bins, max_broadcast_rows).alias("_r")
-    p = pts.alias("_p")
-    cond = (F.col("_p._bin") == F.col("_r._bin")) & (F.col(f"_r.{lo}") <= F.col(f"_p.{x}")) & (
-        F.col(f"_p.{x}") <= F.col(f"_r.{hi}")
+    width = F.expr(f"try_subtract(CAST(floor(`{hi}`) AS BIGINT), CAST(floor(`{lo}`) AS BIGINT))")
+    rng = ranges.where(F.col(lo) <= F.col(hi)).select(
+        F.struct(*ranges.columns).alias("_r"), F.coalesce(F.length(F.bin(width)), F.lit(63)).alias("_level"),
+        F.col(lo).alias("_lo"), F.col(hi).alias("_hi"),
+    )
+    levels = sorted(r["_level"] for r in rng.select("_level").distinct().collect())
+    blocks = rng.withColumn(
+        "_block", F.explode(F.sequence(_block(F.col("_lo"), F.col("_level")), _block(F.col("_hi"), F.col("_level"))))
     )
-    out_cols = [F.col(f"_p.{c}") for c in points.columns] + [F.col(f"_r.{c}") for c in rcols]
-    has_wide = not has_at_most(wide, 0)
-    if not has_wide:
-        return p.join(b, cond, how).select(*out_cols)
-
-    wide_b = broadcast_if_small(wide, max_broadcast_rows).alias("_r")
-    wide_cond = (F.col(f"_r.{lo}") <= F.col(f"_p.{x}")) & (F.col(f"_p.{x}") <= F.col(f"_r.{hi}"))
-    inner_narrow = p.join(b, cond, "inner").select(*out_cols)
-    inner_wide = p.join(wide_b, wide_cond, "inner").select(*out_cols)
-    matched = inner_narrow.unionByName(inner_wide)
-    if how == "inner":
-        return matched
-    # Points matched in neither branch get one NULL-padded row.
-    keyed = points.withColumn("_pk", F.monotonically_increasing_id())
-    kp = keyed.withColumn("_bin", F.floor(F.col(x) / w)).alias("_p")
-    m1 = kp.join(b, cond, "left_semi")
-    m2 = kp.join(wide_b, wide_cond, "left_semi")
-    unmatched = kp.join(m1.select("_pk"), "_pk", "left_anti").join(m2.select("_pk"), "_pk", "left_anti")
-    padded = unmatched.select(*points.columns, *[F.lit(None).cast(ranges.schema[c].dataType).alias(c) for c in rcols])
-    return matched.unionByName(padded)
-
-
-def floor_join(
-    points: DataFrame,
-    starts: DataFrame,
-    x: str,
-    start: str,
-    bin_width: int | None = None,
-    max_broadcast_rows: int = 5_000_000,
-) -> DataFrame:
+    values = points.where(F.col(x).isNotNull()).select(F.col(x).alias("_x")).distinct()
+    wanted = values.withColumn("_level", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")))
+    wanted = wanted.withColumn("_block", _block(F.col("_x"), F.col("_level")))
+    found = wanted.join(blocks, ["_level", "_block"]).where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
+    p, f = points.alias("_p"), found.select("_x", "_r").alias("_f")
+    return p.join(f, F.col(f"_p.{x}") == F.col("_f._x"), how).select("_p.*", *[F.col(f"_f._r.{c}") for c in ranges.columns])
+
+
+def floor_join(points: DataFrame, starts: DataFrame, x: str, start: str) -> DataFrame:
     """As-of join: each point takes the row of ``starts`` with the greatest ``start <= x``.
 
-    Sorted starts become half-open intervals ``[start, next_start)``, the last one open
-    ended; the binned equi-join then finds each point's interval.  Points below the first
-    start, or with NULL ``x``, get NULLs.  ``starts`` must have unique, non-NULL starts; it
-    is ordered with one window, so it is meant to be a dimension-sized table.
+    Starts are numbered in order over many tasks and become intervals up to the next start,
+    which :func:`range_join` looks up; the last start takes every point above it.  Points
+    below the first start, or with NULL ``x``, get NULLs.  ``starts`` must have unique starts.
     """
-    scols = starts.columns
-    st = starts.where(F.col(start).isNotNull())
-    stats = st.agg(F.min(start).alias("mn"), F.max(start).alias("mx"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return points.select(*points.columns, *[F.lit(None).cast(starts.schema[c].dataType).alias(c) for c in scols])
-    if bin_width is None:
-        span = max(1, int(stats["mx"]) - int(stats["mn"]))
-        bin_width = _power_of_two_at_least(max(1.0, span / max(1, stats["n"])))
-    w = bin_width
-    last_bin = int(stats["mx"]) // w
-    nxt = F.lead(start).over(Window.orderBy(start))
-    iv = st.withColumn("_end", F.coalesce(nxt - 1, F.lit(LONG_MAX)))
-    bins = iv.withColumn(
-        "_bin",
-        F.explode(F.sequence(F.floor(F.col(start) / w), F.least(F.floor(F.col("_end") / w), F.lit(last_bin)))),
-    ).select("_bin", "_end", *scols)
-    b = broadcast_if_small(bins, max_broadcast_rows).alias("_r")
-    p = points.withColumn("_bin", F.least(F.floor(F.col(x) / w), F.lit(last_bin))).alias("_p")
-    cond = (F.col("_p._bin") == F.col("_r._bin")) & (F.col(f"_r.{start}") <= F.col(f"_p.{x}")) & (
-        F.col(f"_p.{x}") <= F.col("_r._end")
+    known = starts.where(F.col(start).isNotNull())
+    last = known.agg(F.max(start)).first()[0]
+    numbered = global_index(known, [start], index="_i")
+    following = numbered.select((F.col("_i") - 1).alias("_i"), (F.col(start) - 1).alias("_end"))
+    intervals = numbered.join(following, "_i", "left").select(
+        *starts.columns, F.col(start).alias("_start"), F.coalesce("_end", start).alias("_end")
     )
-    return p.join(b, cond, "left").select(*[F.col(f"_p.{c}") for c in points.columns],
-                                          *[F.col(f"_r.{c}") for c in scols])
+    clipped = points.withColumn("_at", F.when(F.col(x).isNotNull(), F.least(x, F.lit(last).cast("long"))))
+    out = range_join(clipped, intervals, "_at", "_start", "_end")
+    return out.drop("_at", "_start", "_end")
 
 
 def null_key_join(left: DataFrame, right: DataFrame, key: str, cache: bool = False) -> DataFrame:
@@ -221,12 +155,12 @@ def frequent_key_values(df: DataFrame, keys: Sequence[str] | str, min_share: flo
 
 
 def hot_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str] | str, min_share: float = 0.01,
-                 how: str = "inner", max_hot_rows: int = 2_000_000) -> DataFrame:
+                 how: str = "inner", salts: int | None = None) -> DataFrame:
     """Equi-join that handles hot keys apart from the rest.
 
-    Keys holding at least ``min_share`` of the left rows are found exactly; the right
-    side's rows for them are broadcast (after a size check), so the hot left rows never
-    shuffle.  All other rows use an ordinary shuffle join.  The union equals the plain join.
+    Keys holding at least ``min_share`` of the left rows are found exactly, and their rows
+    are spread over ``salts`` tasks each (by default the session's shuffle partitions).  All
+    other rows use an ordinary join.  The union equals the plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError("hot_key_join supports 'inner' and 'left'")
@@ -236,6 +170,7 @@ def hot_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str] | str, m
     left_hot = left.join(hot_b, keys, "left_semi")
     left_cold = left.join(hot_b, keys, "left_anti")
     right_hot = right.join(hot_b, keys, "left_semi")
-    hot_part = left_hot.join(broadcast_if_small(right_hot, max_hot_rows), keys, how)
+    salts = salts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_part = salted_join(left_hot, right_hot, keys, salts, how)
     cold_part = left_cold.join(right, keys, how)
     return hot_part.unionByName(cold_part)

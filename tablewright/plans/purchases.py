@@ -173,6 +173,13 @@ def purchase_ip_locations(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     return out.select("purchase_id", "client_ip", "ip_start", "ip_end", "location")
 
 
+def purchase_ip_networks(purchases: DataFrame, networks: DataFrame) -> DataFrame:
+    """Every network, wide or narrow, that holds each purchase's client address (left outer)."""
+    nets = networks.select("network_id", "ip_start", "ip_end", "holder")
+    out = range_join(unique_purchases(purchases, "client_ip"), nets, "client_ip", "ip_start", "ip_end", how="left")
+    return out.select("purchase_id", "client_ip", "network_id", "ip_start", "ip_end", "holder")
+
+
 def purchase_ip_floor_location(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """For each purchase address, the block with the greatest start not above it."""
     pts = unique_purchases(purchases, "client_ip").where(F.col("client_ip").isNotNull())
@@ -200,6 +207,10 @@ def _purchases(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return read_table(spark, data_dir, "purchases", *cols)
 
 
+def purchase_ip_networks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_ip_networks(_purchases(spark, data_dir), read_table(spark, data_dir, "ip_networks"))
+
+
 def rolling_monthly_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_monthly_average(_purchases(spark, data_dir))
 
@@ -342,6 +353,12 @@ SELECT u.purchase_id, u.client_ip, b.ip_start, b.ip_end, b.location
 FROM u LEFT JOIN ip_blocks b ON b.ip_start <= u.client_ip AND u.client_ip <= b.ip_end
 """
 
+PURCHASE_IP_NETWORKS_SQL = """
+WITH u AS (SELECT DISTINCT purchase_id, client_ip FROM purchases)
+SELECT u.purchase_id, u.client_ip, n.network_id, n.ip_start, n.ip_end, n.holder
+FROM u LEFT JOIN ip_networks n ON n.ip_start <= u.client_ip AND u.client_ip <= n.ip_end
+"""
+
 PURCHASE_IP_FLOOR_LOCATION_SQL = """
 WITH u AS (SELECT DISTINCT purchase_id, client_ip FROM purchases WHERE client_ip IS NOT NULL)
 SELECT u.purchase_id, u.client_ip, b.ip_start, b.location

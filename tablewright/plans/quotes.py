@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import capitalize_words
+from tablewright.functions.text import capitalize_words, prefix_before
 from tablewright.operators.joins import lookup_enrich
 from tablewright.tables import read_table
 
@@ -40,6 +40,28 @@ def quote_daily_change(quotes: DataFrame) -> DataFrame:
     ).withColumn("change", F.col("close") - F.col("prev_close"))
 
 
+def quote_file_audit(quotes: DataFrame) -> DataFrame:
+    """Load report per delivered file: repeated lines, days outside its year and missing closes.
+
+    The year stands between the last '_' and the ending '.csv' of the file name.
+    """
+    days = quotes.groupBy("file_name", "trade_date").agg(F.count(F.lit(1)).alias("n"), F.max("close").alias("close"))
+    year = F.nullif(F.regexp_extract("file_name", r"_([0-9]{4})\.csv\z", 1), F.lit("")).cast("int")
+    day = F.col("trade_date").isNotNull()
+    report = days.withColumn("file_year", year).groupBy("file_name", "file_year").agg(
+        F.sum("n").alias("n_lines"),
+        F.count("trade_date").alias("n_days"),
+        F.count_if(F.substring("trade_date", 1, 4).try_cast("int") != F.col("file_year")).alias("n_stray"),
+        F.count_if(day & F.col("close").isNull()).alias("n_no_close"),
+        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+    )
+    return report.select(
+        "file_name", prefix_before("file_name", "_").alias("file_ticker"), "file_year", "n_lines", "n_days",
+        (F.col("n_lines") - F.col("n_days")).alias("n_repeats"),
+        F.when(F.col("file_year").isNotNull(), F.col("n_stray")).alias("n_stray"), "n_no_close", "first_date", "last_date",
+    )
+
+
 def quote_moving_average(quotes: DataFrame, n: int = 5) -> DataFrame:
     """Mean of the non-NULL closes in this row and the ticker's ``n - 1`` previous rows."""
     w = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(-(n - 1), 0)
@@ -92,6 +114,10 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quotes")
 
 
+def quote_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quote_file_audit(read_table(spark, data_dir, "quotes"))
+
+
 def quote_daily_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_daily_change(_quotes(spark, data_dir))
 
@@ -153,3 +179,14 @@ SELECT file_name, ticker, trade_date, measure, price FROM (
 QUOTES_WITH_COMPANY_NAME_SQL = """
 SELECT q.*, c.company_name FROM quotes q LEFT JOIN companies c ON q.ticker = c.ticker
 """
+
+QUOTE_FILE_AUDIT_SQL = r"""
+WITH d AS (SELECT file_name, trade_date, count(*) AS n, max(close) AS close FROM quotes GROUP BY ALL),
+y AS (SELECT *, nullif(regexp_extract(file_name, '_([0-9]{4})\.csv$', 1), '')::INT AS file_year FROM d)
+SELECT file_name, split_part(file_name, '_', 1) AS file_ticker, file_year, sum(n)::BIGINT AS n_lines,
+       count(trade_date) AS n_days, sum(n)::BIGINT - count(trade_date) AS n_repeats,
+       CASE WHEN file_year IS NOT NULL THEN count(*) FILTER (trade_date[:4]::INT <> file_year) END AS n_stray,
+       count(*) FILTER (trade_date IS NOT NULL AND close IS NULL) AS n_no_close,
+       min(trade_date) AS first_date, max(trade_date) AS last_date
+FROM y GROUP BY file_name, file_year
+"""

@@ -16,7 +16,7 @@ from tablewright.operators.joins import frequent_key_values, hot_key_join
 from tablewright.operators.ordering import expand_folds as generic_expand_folds
 from tablewright.operators.ordering import expand_splits as generic_expand_splits
 from tablewright.operators.ordering import hash_fraction, holdout_assign, kfold_assign
-from tablewright.tables import broadcast_if_small, has_at_most, read_table, run_folder
+from tablewright.tables import read_table, run_folder, stored
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
 
@@ -45,10 +45,12 @@ def effective_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def _user_salted(eff: DataFrame, max_items_per_task: int) -> DataFrame:
-    """Effective ratings with ``_k``: how many tasks share each user's pairs."""
-    per_user = eff.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    k = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_items_per_task))).cast("long")
-    return eff.join(per_user.select("user_id", k.alias("_k")), "user_id")
+    """Effective ratings with ``_k``: how many tasks share each user's pairs.
+
+    A user has one row for each title at most, and the rows are only counted.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    return eff.withColumn("_k", F.greatest(F.lit(1), F.ceil(n / F.lit(max_items_per_task))).cast("long"))
 
 
 def co_rated_pairs(ratings: DataFrame, max_items_per_task: int = 2000) -> DataFrame:
@@ -121,28 +123,85 @@ def similar_titles(ratings: DataFrame, titles: DataFrame, target: int = 50, min_
     )
 
 
+def titles_recommended_per_user(ratings: DataFrame, min_score: float = 0.97, min_count: int = 50,
+                                k: int = 10) -> DataFrame:
+    """Up to ``k`` unseen titles per user, predicted from the user's scores for similar titles.
+
+    A prediction is the mean of those scores weighted by similarity (both thresholds strict);
+    ties go to more similar titles, then to the lower id.
+    """
+    rated = effective_ratings(ratings).select("user_id", "item_id", "rating")
+    close = (F.col("score") > min_score) & (F.col("co_raters") > min_count)
+    pairs = stored(title_pair_similarity(ratings).where(close), "similar-titles")
+    both = pairs.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("other"), "score").unionAll(
+        pairs.select("item_b", "item_a", "score")
+    )
+    candidates = rated.join(both, "item_id").groupBy("user_id", F.col("other").alias("item_id")).agg(
+        (F.sum(F.col("score") * F.col("rating")) / F.sum("score")).alias("predicted"),
+        F.count(F.lit(1)).alias("n_support"),
+    )
+    unseen = candidates.join(rated, ["user_id", "item_id"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.round("predicted", 6).desc(), F.desc("n_support"), "item_id")
+    ranked = unseen.withColumn("user_rank", F.row_number().over(best)).where(F.col("user_rank") <= k)
+    return ranked.select("user_id", "user_rank", "item_id", "predicted", "n_support")
+
+
+def cross_validated_predictions(ratings: DataFrame, k: int = 5, title_weight: float = 5.0,
+                                user_weight: float = 5.0) -> DataFrame:
+    """Predict each rating from the other folds: their mean plus the title's and the user's deviation.
+
+    Deviations are drawn towards zero by ``title_weight`` and ``user_weight`` imagined average
+    ratings, so rare titles and users say little and unknown ones nothing.  All sums combine
+    map-side; no title or user is gathered in one task.
+    """
+    rows = stored(kfold_test_folds(ratings.where(F.col("rating").isNotNull()), k), "rating-folds")
+    others = F.explode(F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col("_test_fold"))).alias("fold")
+    title_sums = rows.groupBy("_test_fold", "item_id").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
+    sums = title_sums.select(others, "item_id", "s", "n").groupBy("fold", "item_id").agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n")
+    )
+    means = sums.groupBy("fold").agg((F.sum("s") / F.sum("n")).alias("mean"))
+    title_bias = stored(sums.join(F.broadcast(means), "fold").select(
+        "fold", "item_id", ((F.col("s") - F.col("n") * F.col("mean")) / (F.col("n") + title_weight)).alias("title_bias"),
+    ), "title-deviations")
+    rest = rows.select(others, "user_id", "item_id", "rating").join(title_bias, ["fold", "item_id"])
+    user_bias = rest.join(F.broadcast(means), "fold").groupBy("fold", "user_id").agg(
+        (F.sum(F.col("rating") - F.col("mean") - F.col("title_bias")) / (F.count(F.lit(1)) + user_weight)).alias("user_bias")
+    )
+    known = rows.withColumnRenamed("_test_fold", "fold").join(F.broadcast(means), "fold", "left")
+    known = known.join(title_bias, ["fold", "item_id"], "left").join(user_bias, ["fold", "user_id"], "left")
+    zero = F.lit(0.0)
+    # A single rating has no other fold to learn from: the middle of the scale stands in for the mean.
+    score = F.coalesce("mean", F.lit(3.0)) + F.coalesce("title_bias", zero) + F.coalesce("user_bias", zero)
+    return known.select("fold", *RATING_COLUMNS, F.greatest(F.lit(1.0), F.least(F.lit(5.0), score)).alias("prediction"))
+
+
 def title_rating_summary(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Raters and mean effective score per title, with its title text (NULL if unknown)."""
     per_item = effective_ratings(ratings).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
-    t = broadcast_if_small(titles.select("item_id", "title"))
+    t = titles.select("item_id", "title")
     return per_item.join(t, "item_id", "left").select("item_id", "title", "n_ratings", "avg_rating")
 
 
-def ratings_with_titles(ratings: DataFrame, titles: DataFrame, max_broadcast_rows: int = 2_000_000,
-                        hot_share: float = 0.01) -> DataFrame:
+def ratings_with_titles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Inner join of every rating row with its title.
 
-    A bounded titles table is broadcast, so the hot title never shuffles.  Beyond that
-    size, hot titles are split off and joined by broadcast while the rest shuffles.
+    Titles are a small dimension: Spark broadcasts them by their size, so the hot title never
+    shuffles.  :func:`ratings_with_catalogue` is the join for a large title table.
     """
-    t = titles.select("item_id", "title")
-    if has_at_most(t, max_broadcast_rows):
-        joined = ratings.join(F.broadcast(t), "item_id")
-    else:
-        joined = hot_key_join(ratings, t, "item_id", min_share=hot_share)
-    return joined.select(*RATING_COLUMNS, "title")
+    return ratings.join(titles.select("item_id", "title"), "item_id").select(*RATING_COLUMNS, "title")
+
+
+def ratings_with_catalogue(ratings: DataFrame, catalogue: DataFrame, hot_share: float = 0.01) -> DataFrame:
+    """Inner join of every rating row with its record in a catalogue too large to broadcast.
+
+    Titles holding at least ``hot_share`` of the ratings are joined apart from the rest and
+    spread over many tasks.
+    """
+    records = catalogue.select("item_id", "title", "kind")
+    return hot_key_join(ratings, records, "item_id", min_share=hot_share).select(*RATING_COLUMNS, "title", "kind")
 
 
 def frequent_rating_titles(ratings: DataFrame, support: float = 0.01) -> DataFrame:
@@ -297,6 +356,18 @@ def ratings_with_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_with_titles(_ratings(spark, data_dir), _titles(spark, data_dir))
 
 
+def ratings_with_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings_with_catalogue(_ratings(spark, data_dir), read_table(spark, data_dir, "catalogue"))
+
+
+def titles_recommended_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles_recommended_per_user(_ratings(spark, data_dir))
+
+
+def cross_validated_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_validated_predictions(_ratings(spark, data_dir))
+
+
 def frequent_rating_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_rating_titles(_ratings(spark, data_dir))
 
@@ -398,6 +469,22 @@ RATINGS_WITH_TITLES_SQL = """
 SELECT r.user_id, r.item_id, r.rating, r.rated_at, t.title FROM ratings r JOIN titles t USING (item_id)
 """
 
+RATINGS_WITH_CATALOGUE_SQL = """
+SELECT r.user_id, r.item_id, r.rating, r.rated_at, c.title, c.kind FROM ratings r JOIN catalogue c USING (item_id)
+"""
+
+TITLES_RECOMMENDED_PER_USER_SQL = f"""
+WITH e AS ({EFFECTIVE_RATINGS_SQL}),
+s AS (SELECT * FROM ({TITLE_PAIR_SIMILARITY_SQL}) WHERE score > 0.97 AND co_raters > 50),
+b AS (SELECT item_a AS item, item_b AS other, score FROM s UNION ALL SELECT item_b, item_a, score FROM s),
+c AS (
+  SELECT e.user_id, b.other AS item_id, sum(b.score * e.rating) / sum(b.score) AS predicted, count(*) AS n_support
+  FROM e JOIN b ON e.item_id = b.item GROUP BY 1, 2)
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(predicted, 6) DESC, n_support DESC, item_id))::INT
+         AS user_rank, item_id, predicted, n_support
+FROM c ANTI JOIN e USING (user_id, item_id) QUALIFY user_rank <= 10
+"""
+
 FREQUENT_RATING_TITLES_SQL = """
 SELECT item_id, count(*) AS n_rows, count(*) / (SELECT count(*) FROM ratings) AS share
 FROM ratings GROUP BY item_id HAVING count(*) * 100 >= (SELECT count(*) FROM ratings)

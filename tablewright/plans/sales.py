@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.parsing import normalized_code
+from tablewright.functions.parsing import json_field, normalized_code, whole_json_object
 from tablewright.tables import read_table
 
 def decode_sales_value(value: str | Column = "value") -> Column:
@@ -20,13 +20,10 @@ def decode_sales_value(value: str | Column = "value") -> Column:
     they are NULL.
     """
     v = F.col(value) if isinstance(value, str) else value
-    # As the only entry of an array, the object can have nothing after it but white space.
-    parsed = F.try_parse_json(F.concat(F.lit("["), v.cast("string"), F.lit("]")))
-    kind = lambda path: F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-    alone = kind("$[0]").startswith("OBJECT") & F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    country = F.when(kind("$[0].country") == "STRING", F.try_variant_get(parsed, "$[0].country", "string"))
-    count = F.when(kind("$[0].sales_count") == "BIGINT", F.try_variant_get(parsed, "$[0].sales_count", "int"))
-    return F.when(alone, F.struct(country.alias("country"), count.alias("sales_count")))
+    record = whole_json_object(v.cast("string"))
+    fields = F.struct(json_field(record, "$.country", "string").alias("country"),
+                      json_field(record, "$.sales_count", "int").alias("sales_count"))
+    return F.when(record.isNotNull(), fields)
 
 
 def decode_messages(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 ``staff`` repeats whole rows and spells department names loosely; an employee's
 department is the ``departments`` name equal to it ignoring case and outer spaces.  The
-departments table is tiny and fixed, so it is always broadcast after a size check.
+departments table is tiny and fixed, so Spark broadcasts it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tablewright.functions.parsing import short_year_date
 from tablewright.operators.cleaning import enforce_not_null, schema_drift, union_missing_columns
 from tablewright.operators.ordering import rank_by, row_number_by, top_n_per_group
 from tablewright.sources import csv_lines
-from tablewright.tables import broadcast_if_small, read_table, run_folder
+from tablewright.tables import read_table, run_folder
 
 GENDERS = ["M", "F"]
 
@@ -26,9 +26,7 @@ def unique_staff(staff: DataFrame) -> DataFrame:
 
 def with_department(staff: DataFrame, departments: DataFrame) -> DataFrame:
     """Staff rows whose department name matches a department, with the canonical name."""
-    d = broadcast_if_small(
-        departments.select(F.lower(F.trim("dept_name")).alias("_dkey"), F.col("dept_name").alias("_dname"))
-    )
+    d = departments.select(F.lower(F.trim("dept_name")).alias("_dkey"), F.col("dept_name").alias("_dname"))
     s = staff.withColumn("_dkey", F.lower(F.trim("dept_name")))
     return s.join(d, "_dkey").drop("_dkey", "dept_name").withColumnRenamed("_dname", "dept_name")
 
@@ -118,7 +116,7 @@ def payslip_monthly_totals(payslips: DataFrame, departments: DataFrame) -> DataF
     many pay lines never multiplies the totals.
     """
     p = payslips.distinct()
-    d = broadcast_if_small(departments.select("dept_id", "dept_name"))
+    d = departments.select("dept_id", "dept_name")
     dated = p.join(d, "dept_id").withColumn("_d", short_year_date("salary_dt"))
     totals = dated.groupBy(
         "dept_name", "mgr_id", "emp_id", "emp_name",
@@ -133,7 +131,7 @@ def payslip_monthly_totals(payslips: DataFrame, departments: DataFrame) -> DataF
 
 def payslips_with_department(payslips: DataFrame, departments: DataFrame) -> DataFrame:
     """Every pay line with its department name (NULL when unknown); row count unchanged."""
-    d = broadcast_if_small(departments.select("dept_id", "dept_name"))
+    d = departments.select("dept_id", "dept_name")
     return payslips.join(d, "dept_id", "left").select(*payslips.columns, "dept_name")
 
 

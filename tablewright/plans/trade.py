@@ -1,7 +1,7 @@
 """Order-line, event and conversation jobs over the star-schema tables.
 
 Big facts (``lineitem``, ``orders``, ``events``) are joined by shuffle on their keys;
-dimensions (``customer``, ``supplier``, ``nation``) are broadcast only after a size check.
+dimensions (``customer``, ``supplier``, ``nation``) are broadcast when Spark finds them small.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.analytics import unordered_pair
 from tablewright.operators.cleaning import case_when
 from tablewright.operators.ordering import row_number_by
-from tablewright.tables import broadcast_if_small, read_table
+from tablewright.tables import read_table
 
 # Grade bands for an average score: lower bound and label, best first.
 GRADE_BANDS = [(70, "Distinction"), (60, "First Class"), (50, "Second Class"), (40, "Third Class")]
@@ -24,8 +24,8 @@ def buyer_seller_lines(lineitem: DataFrame, orders: DataFrame, customer: DataFra
     lo = lineitem.select("l_orderkey", "l_suppkey", "l_extendedprice").join(
         orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey"), "l_orderkey"
     )
-    c = broadcast_if_small(customer.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey"))
-    s = broadcast_if_small(supplier.select(F.col("s_suppkey").alias("l_suppkey"), "s_nationkey"))
+    c = customer.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey")
+    s = supplier.select(F.col("s_suppkey").alias("l_suppkey"), "s_nationkey")
     return lo.join(c, "o_custkey").join(s, "l_suppkey")
 
 
@@ -41,7 +41,7 @@ def nation_trade_counts(lines: DataFrame, nation: DataFrame) -> DataFrame:
     """Appearances of each nation as buyer or seller (one scan via unpivot), with its name."""
     roles = lines.select("c_nationkey", "s_nationkey").unpivot([], ["c_nationkey", "s_nationkey"], "role", "nation")
     counts = roles.groupBy(F.col("nation").alias("n_nationkey")).agg(F.count(F.lit(1)).alias("appearances"))
-    names = broadcast_if_small(nation.select("n_nationkey", "n_name"))
+    names = nation.select("n_nationkey", "n_name")
     return counts.join(names, "n_nationkey").select("n_nationkey", "n_name", "appearances")
 
 
@@ -69,11 +69,24 @@ def grade(avg: Column) -> Column:
 def customer_grade_by_event_average(events: DataFrame, customer: DataFrame) -> DataFrame:
     """Mean event value per matched customer, graded into bands."""
     per_user = events.groupBy("user_id").agg(F.avg("value").alias("avg_value"))
-    c = broadcast_if_small(customer.select(F.col("c_custkey").alias("user_id"), "c_name"))
+    c = customer.select(F.col("c_custkey").alias("user_id"), "c_name")
     j = per_user.join(c, "user_id")
     return j.select(F.col("user_id").alias("c_custkey"), "c_name", "avg_value", grade(F.col("avg_value")).alias("grade"))
 
 
+def customer_grade_by_segment(events: DataFrame, customer: DataFrame) -> DataFrame:
+    """Mean event value per market segment over all events of its customers, graded into bands.
+
+    Events are summed per customer before the join, so an active customer sends few rows.
+    """
+    per_user = events.groupBy("user_id").agg(F.sum("value").alias("total"), F.count("value").alias("n"))
+    c = customer.select(F.col("c_custkey").alias("user_id"), "c_mktsegment")
+    per_segment = per_user.join(c, "user_id").groupBy("c_mktsegment").agg(
+        F.try_divide(F.sum("total"), F.sum("n")).alias("avg_value")
+    )
+    return per_segment.withColumn("grade", grade(F.col("avg_value")))
+
+
 def user_session_span_average(events: DataFrame) -> DataFrame:
     """Per user: number of active days and mean span (seconds) from first to last event of a day."""
     days = events.where(F.col("ts").isNotNull()).groupBy("user_id", F.to_date("ts").alias("day")).agg(
@@ -166,6 +179,13 @@ SELECT c.c_custkey, c.c_name, avg(e.value) AS avg_value,
 FROM events e JOIN customer c ON e.user_id = c.c_custkey GROUP BY c.c_custkey, c.c_name
 """
 
+CUSTOMER_GRADE_BY_SEGMENT_SQL = """
+SELECT c.c_mktsegment, avg(e.value) AS avg_value,
+  CASE WHEN avg(e.value) >= 70 THEN 'Distinction' WHEN avg(e.value) >= 60 THEN 'First Class'
+       WHEN avg(e.value) >= 50 THEN 'Second Class' WHEN avg(e.value) >= 40 THEN 'Third Class' ELSE 'Fail' END AS grade
+FROM events e JOIN customer c ON e.user_id = c.c_custkey GROUP BY c.c_mktsegment
+"""
+
 USER_SESSION_SPAN_AVERAGE_SQL = """
 SELECT user_id, count(*) AS days, avg(span) AS avg_span_seconds FROM (
   SELECT user_id, ts::DATE AS d, epoch_us(max(ts)) / 1e6 - epoch_us(min(ts)) / 1e6 AS span
@@ -256,6 +276,10 @@ def order_priority_status_pivot_job(spark: SparkSession, data_dir: str) -> DataF
     return order_priority_status_pivot(read_table(spark, data_dir, "orders"))
 
 
+def customer_grade_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_grade_by_segment(read_table(spark, data_dir, "events"), read_table(spark, data_dir, "customer"))
+
+
 def event_type_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_type_runs(read_table(spark, data_dir, "events"))
 
@@ -331,7 +355,7 @@ def nations_per_region(nation: DataFrame, region: DataFrame) -> DataFrame:
     """Each region with its nations' names joined by ',' in name order."""
     from tablewright.operators.aggregates import group_concat
 
-    named = nation.join(broadcast_if_small(region.select(F.col("r_regionkey").alias("n_regionkey"), "r_name")), "n_regionkey")
+    named = nation.join(region.select(F.col("r_regionkey").alias("n_regionkey"), "r_name"), "n_regionkey")
     out = group_concat(named, ["r_name"], "n_name", ",", out="nations")
     counts = named.groupBy("r_name").agg(F.count(F.lit(1)).alias("n_nations"))
     return out.join(counts, "r_name")

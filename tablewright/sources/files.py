@@ -113,6 +113,29 @@ def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "errorif
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+# CSV options under which every text survives: quotes are doubled, backslashes are plain, and
+# quoted line breaks and outer spaces stay.
+EXACT_CSV = {
+    "header": "true", "escape": '"', "nullValue": r"\N", "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def exact_csv_sink(df: DataFrame, path: str) -> None:
+    r"""CSV files with a header line that :func:`exact_csv_scan` reads back unchanged.
+
+    NULL is written as ``\N``; a text that starts with a backslash gets one more in front.
+    """
+    texts = {f.name: F.regexp_replace(f.name, r"^(?=\\)", r"\\") for f in df.schema if f.dataType == T.StringType()}
+    df.withColumns(texts).write.options(**EXACT_CSV, quoteAll=True).csv(path)
+
+
+def exact_csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read files of :func:`exact_csv_sink`; ``schema`` is that of the written rows."""
+    df = spark.read.options(**EXACT_CSV, multiLine=True, mode="FAILFAST").schema(schema).csv(path)
+    return df.withColumns({f.name: F.regexp_replace(f.name, r"^\\", "") for f in schema if f.dataType == T.StringType()})
+
+
 def text_sink(df: DataFrame, path: str, cols: list[str | Column], sep: str = " ") -> None:
     """One line per row: the columns joined by ``sep``; lines end with '\\n'."""
     line = F.concat_ws(sep, *[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])
@@ -124,22 +147,19 @@ def write_max_records(df: DataFrame, path: str, n: int, fmt: str = "parquet") ->
     df.write.option("maxRecordsPerFile", n).format(fmt).save(path)
 
 
-def write_target_size(df: DataFrame, path: str, max_bytes: int, sample_rows: int = 10_000,
-                      fmt: str = "parquet") -> int:
-    """Aim at files of about ``max_bytes`` by measuring the encoded width of a sample.
+def write_target_size(df: DataFrame, path: str, max_bytes: int, fmt: str = "parquet") -> int:
+    """Aim at files of about ``max_bytes`` by the mean encoded width of all rows.
 
-    Writes up to ``sample_rows`` rows to a scratch folder, divides its size by the rows,
-    and caps rows per file accordingly (best effort: compression varies).  Returns the cap.
+    The rows are written once to a scratch folder to measure them and again with a cap on
+    rows per file (best effort: compression varies).  Returns the cap.
     """
     spark = df.sparkSession
-    probe = run_folder(spark, "width-probe")
-    sample = df.limit(sample_rows)
-    sample.write.format(fmt).save(probe)
-    size = folder_bytes(spark, probe)
-    rows = spark.read.format(fmt).load(probe).count()
-    width = max(1.0, size / max(rows, 1))
-    cap = max(1, int(max_bytes / width))
-    write_max_records(df, path, cap, fmt)
+    whole = run_folder(spark, "width")
+    df.write.format(fmt).save(whole)
+    rows = spark.read.schema(df.schema).format(fmt).load(whole)
+    width = folder_bytes(spark, whole) / max(rows.count(), 1)
+    cap = max(1, int(max_bytes / max(width, 1)))
+    write_max_records(rows, path, cap, fmt)
     return cap
 
 

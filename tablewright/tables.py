@@ -1,4 +1,4 @@
-"""Loading named tables, scratch folders for one run, and size-checked broadcasts."""
+"""Loading named tables and scratch folders for one run."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -74,21 +73,3 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getContentSummary(hpath).getLength())
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Rows are counted where they are and only the counts travel; for a stored table Spark
-    reads no column for it.
-    """
-    return df.count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when a bounded count proves it small.
-
-    Larger inputs are returned unchanged and Spark falls back to a shuffle join (which
-    adaptive execution can still turn into a broadcast once it has measured the side).
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df

@@ -29,19 +29,18 @@ def test_range_join_equals_nested_loop(spark):
     # Overlapping, single-address and very wide ranges.
     rng = spark.createDataFrame([(0, 10, "a"), (10, 20, "b"), (11, 11, "c"), (100, 200, "d"), (0, 5000, "wide"),
                                  (300, 299, "empty")], "lo long, hi long, loc string")
-    got = J.range_join(pts, rng, "x", "lo", "hi", how="left", bin_width=16, max_bins=8)
+    got = J.range_join(pts, rng, "x", "lo", "hi", how="left")
     want = pts.join(rng, (rng.lo <= pts.x) & (pts.x <= rng.hi), "left")
     assert same_rows(got, want)
-    got_inner = J.range_join(pts, rng, "x", "lo", "hi", how="inner", bin_width=16, max_bins=8)
+    got_inner = J.range_join(pts, rng, "x", "lo", "hi", how="inner")
     assert same_rows(got_inner, pts.join(rng, (rng.lo <= pts.x) & (pts.x <= rng.hi), "inner"))
-    assert "NestedLoop" not in J.range_join(pts, rng.where("loc <> 'wide'"), "x", "lo", "hi",
-                                            bin_width=16)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in got._jdf.queryExecution().executedPlan().toString()
 
 
 def test_floor_join_matches_brute_force(spark):
     pts = spark.createDataFrame([(i, x) for i, x in enumerate([1, 5, 6, 50, 99, 100, 10**12, None])], "id long, x long")
     starts = spark.createDataFrame([(5, "a"), (6, "b"), (40, "c"), (100, "d")], "s long, label string")
-    got = {(r.id): (r.s, r.label) for r in J.floor_join(pts, starts, "x", "s", bin_width=8).collect()}
+    got = {(r.id): (r.s, r.label) for r in J.floor_join(pts, starts, "x", "s").collect()}
     srt = sorted([(5, "a"), (6, "b"), (40, "c"), (100, "d")])
     for r in pts.collect():
         best = [t for t in srt if r.x is not None and t[0] <= r.x]
@@ -55,8 +54,7 @@ def test_salted_and_hot_key_joins_equal_plain(spark):
     assert same_rows(J.salted_join(left, right, "k", 5), plain)
     assert same_rows(J.hot_key_join(left, right, "k", min_share=0.5), plain)
     assert same_rows(J.salted_join(left, right, "k", 3, how="left"), left.join(right, "k", "left"))
-    nk = J.null_key_join(left, right.withColumnRenamed("name", "nm"), "k")
-    assert nk.count() == left.join(right, "k", "left").count()
+    assert same_rows(J.null_key_join(left, right, "k"), left.join(right, "k", "left"))
     with pytest.raises(ValueError):
         J.salted_join(left, right, "k", 3, how="right")
 
@@ -64,7 +62,7 @@ def test_salted_and_hot_key_joins_equal_plain(spark):
 def test_prefix_by_numbers_and_global_index(spark):
     rows = [(k, i) for k in ("hot",) for i in range(200)] + [("a", 1), ("a", 2), (None, 7)]
     df = spark.createDataFrame(rows, "k string, o long")
-    got = O.row_number_by(df, "k", ["o"], out="rn", pieces=5, min_hot_rows=10)
+    got = O.row_number_by(df, "k", ["o"], out="rn", pieces=5)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("o")))
     assert same_rows(got, want)
     gi = O.global_index(df, [F.col("k").asc_nulls_first(), "o"], index="p", pieces=4)
@@ -73,7 +71,7 @@ def test_prefix_by_numbers_and_global_index(spark):
 
 def test_rank_by_matches_window(spark):
     df = spark.createDataFrame([("d", 10), ("d", 10), ("d", 5), ("d", None), ("e", 1)], "g string, v long")
-    got = O.rank_by(df, "g", "v", min_hot_rows=0)
+    got = O.rank_by(df, "g", "v")
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     want = df.withColumn("rnk", F.when(F.col("v").isNotNull(), F.rank().over(w))).withColumn(
         "dense_rnk", F.when(F.col("v").isNotNull(), F.dense_rank().over(w)))
@@ -194,7 +192,8 @@ def test_file_round_trips(spark, tmp_path):
     assert all(spark.read.parquet(f).count() <= 7 for f in S.output_files(base + "/capped"))
     assert spark.read.parquet(base + "/capped").count() == 50
     cap = S.write_target_size(df, base + "/sized", 2000)
-    assert cap >= 1 and spark.read.parquet(base + "/sized").count() == 50
+    assert cap < 50 and spark.read.parquet(base + "/sized").count() == 50
+    assert len(S.output_files(base + "/sized")) >= 50 / cap
     S.text_sink(df, base + "/txt", ["id", "name"])
     assert S.text_scan(spark, base + "/txt").count() == 50
     src = S.with_source_file(spark.read.parquet(base + "/capped"))
@@ -258,7 +257,7 @@ def test_consecutive_runs_with_a_hot_group(spark):
     pattern = ["a", "a", None, None, "b", "a", "a", "a", "b", None]
     rows = [("hot", i, pattern[i % len(pattern)]) for i in range(400)] + [("cold", i, "x") for i in range(3)]
     df = spark.createDataFrame(rows, "g string, o long, s string")
-    got = AN.consecutive_runs(df, "g", ["o"], "s", {"start": F.min("o"), "end": F.max("o")}, min_hot_rows=10)
+    got = AN.consecutive_runs(df, "g", ["o"], "s", {"start": F.min("o"), "end": F.max("o")})
     want = window_runs(df, ["g"], "o", F.col("s"), status_name="s")
     norm = sorted(((r.g, r.s, r.start, r.end, r.n) for r in got.collect()), key=_key)
     ref = sorted(((r.g, r.s, r.start_date, r.end_date, r.n_days) for r in want.collect()), key=_key)

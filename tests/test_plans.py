@@ -5,13 +5,13 @@ import inspect
 import pytest
 
 from tablewright.operators.cleaning import exclude_keep_nulls
-from tablewright.plans import api, purchases, quotes, ratings, sales, staff, text, trade
+from tablewright.plans import api, purchases, quotes, ratings, sales, staff, text, trade, web
 
-PLAN_MODULES = [purchases, ratings, staff, quotes, sales, text, trade, api]
+PLAN_MODULES = [purchases, ratings, staff, quotes, sales, text, trade, api, web]
 # Jobs that write before returning (their plan is a read of what they wrote) or page in a loop.
 WRITING = {"ratings_kfold_split_job", "ratings_holdout_per_user_job", "ratings_export_capped_files_job",
            "roster_csv_quarantine_job", "staff_not_null_validation_job", "word_count_raw_job",
-           "rest_makes_ingest_job"}
+           "rest_makes_ingest_job", "sessions_csv_exchange_job"}
 
 
 def plan_text(df) -> str:
@@ -49,7 +49,8 @@ def test_hot_title_join_does_not_shuffle_ratings(spark, sf001):
 
 
 def test_address_lookups_use_equi_joins(spark, sf001):
-    for job in (purchases.purchase_ip_locations_job, purchases.purchase_ip_floor_location_job):
+    for job in (purchases.purchase_ip_locations_job, purchases.purchase_ip_networks_job,
+                purchases.purchase_ip_floor_location_job):
         plan = plan_text(job(spark, sf001))
         assert "NestedLoop" not in plan and "HashJoin" in plan
 
@@ -62,3 +63,8 @@ def test_top_paid_limits_rows_before_the_shuffle(spark, sf001):
 def test_division_shuffles_once_on_the_customer(spark, sf001):
     plan = plan_text(purchases.customers_buying_all_core_products_job(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rating_pairs_scan_ratings_once_per_side(spark, sf001):
+    plan = plan_text(ratings.co_rated_pairs_job(spark, sf001))
+    assert plan.count("FileScan") <= 2 and plan.count("Exchange hashpartitioning") <= 6

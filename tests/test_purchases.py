@@ -16,6 +16,7 @@ CASES = [
     (p.customer_running_spend_job, p.CUSTOMER_RUNNING_SPEND_SQL),
     (p.customer_first_last_purchase_job, p.CUSTOMER_FIRST_LAST_PURCHASE_SQL),
     (p.purchase_ip_locations_job, p.PURCHASE_IP_LOCATIONS_SQL),
+    (p.purchase_ip_networks_job, p.PURCHASE_IP_NETWORKS_SQL),
     (p.purchase_ip_floor_location_job, p.PURCHASE_IP_FLOOR_LOCATION_SQL),
     (p.qty_text_classes_job, p.QTY_TEXT_CLASSES_SQL),
     (p.customer_products_concat_job, p.CUSTOMER_PRODUCTS_CONCAT_SQL),
@@ -47,7 +48,7 @@ def test_running_total_equals_plain_window(spark):
     rows = [(1, i, float(i % 7)) for i in range(500)] + [(k, i, 1.0) for k in (2, 3) for i in range(5)]
     rows += [(None, i, 2.0) for i in range(4)]
     df = spark.createDataFrame(rows, "k long, o long, v double")
-    got = running_total(df, "v", "k", ["o"], out="rt", pieces=7, min_hot_rows=10)
+    got = running_total(df, "v", "k", ["o"], out="rt", pieces=7)
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("rt", F.sum("v").over(w))
     key = lambda r: tuple((x is None, x or 0) for x in r)

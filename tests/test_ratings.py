@@ -12,6 +12,8 @@ CASES = [
     (r.similar_titles_job, r.SIMILAR_TITLES_SQL),
     (r.title_rating_summary_job, r.TITLE_RATING_SUMMARY_SQL),
     (r.ratings_with_titles_job, r.RATINGS_WITH_TITLES_SQL),
+    (r.ratings_with_catalogue_job, r.RATINGS_WITH_CATALOGUE_SQL),
+    (r.titles_recommended_per_user_job, r.TITLES_RECOMMENDED_PER_USER_SQL),
     (r.frequent_rating_titles_job, r.FREQUENT_RATING_TITLES_SQL),
     (r.user_rated_titles_list_job, r.USER_RATED_TITLES_LIST_SQL),
     (r.user_rating_history_job, r.USER_RATING_HISTORY_SQL),
@@ -68,3 +70,15 @@ def test_capped_files(spark, sf001):
     r._ratings(spark, sf001).write.option("maxRecordsPerFile", 1000).parquet(out)
     for f in folder_files(out, ".parquet"):
         assert spark.read.parquet(f).count() <= 1000
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf01"])
+def test_predictions_beat_the_mean_of_the_other_folds(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    p = r.cross_validated_predictions_job(spark, data_dir).toPandas()
+    assert len(p) == r._ratings(spark, data_dir).where("rating IS NOT NULL").count()
+    assert p.prediction.between(1, 5).all()
+    for fold, rows in p.groupby("fold"):
+        mean = p.rating[p.fold != fold].mean()
+        rmse = ((rows.prediction - rows.rating) ** 2).mean() ** 0.5
+        assert rmse <= 0.95 * ((mean - rows.rating) ** 2).mean() ** 0.5
