@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.tables import stored
+
 Fetch = Callable[[DataFrame], DataFrame]
 
 PAGE_SCHEMA = "maxRecords int, results array<struct<Make_ID:int, Make_Name:string>>"
@@ -64,12 +66,13 @@ def recorded_fetch(responses: DataFrame) -> Fetch:
     failed = responses.where(F.col("status") != 200).groupBy("page").agg(
         F.max_by("status", "request_id").alias("fail_status")
     )
-    # Written once to the checkpoint folder: every batch joins against it instead of
-    # aggregating the whole response log again.
-    table = ok.join(failed, "page", "full").checkpoint(eager=True)
+    # Stored once in page order, so each batch reads only the files that hold its own pages.
+    answers = ok.join(failed, "page", "full").repartitionByRange("page").sortWithinPartitions("page")
+    table = stored(answers, "responses")
 
     def fetch(requests: DataFrame) -> DataFrame:
-        j = requests.select("page").join(table, "page", "left")
+        first, last = requests.agg(F.min("page"), F.max("page")).first()
+        j = requests.select("page").join(table.where(F.col("page").between(first, last)), "page", "left")
         status = F.when(F.col("ok_body").isNotNull(), F.lit(200)).otherwise(F.coalesce("fail_status", F.lit(404)))
         return j.select("page", status.cast("int").alias("status"), F.col("ok_body").alias("body"))
 

@@ -56,6 +56,16 @@ def high_windows(quotes: DataFrame, size: str = "10 days", slide: str | None = N
     return g.select("ticker", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "max_high")
 
 
+def delivered_high_windows(lines: DataFrame, size: str = "10 days", delay: str = "60 days") -> DataFrame:
+    """Max high per ticker column and window; a window closes ``delay`` after the latest day seen.
+
+    What arrives for a closed window is dropped, so state stays bounded.
+    """
+    q = lines.select("ticker", midnight_utc("trade_date").alias("ts"), "high").withWatermark("ts", delay)
+    g = q.groupBy("ticker", F.window("ts", size).alias("w")).agg(F.max("high").alias("max_high"))
+    return g.select("ticker", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "max_high")
+
+
 TREND_SQL = """
 SELECT ticker, trade_date, open, high, low, close, volume,
        CASE WHEN close - open > 0 THEN 'Up' WHEN close - open <= 0 THEN 'Down' END AS trend

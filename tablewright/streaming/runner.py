@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SEVERAL_STATEFUL_STEPS = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 @contextmanager
@@ -57,15 +58,12 @@ def _start(writer, available_now: bool, processing_time: str | None):
 
 def run_complete(stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
                  available_now: bool = True, processing_time: str | None = None, timeout: float | None = None,
-                 files_per_batch: int | None = None, rocksdb: bool = False):
+                 rocksdb: bool = False):
     """Run an aggregating stream in complete mode; each micro-batch's whole result is
-    written to ``{out}/epoch={batch_id}`` (re-running a batch rewrites the same folder).
-
-    ``files_per_batch`` merges each result into that many files (small results only)."""
+    written to ``{out}/epoch={batch_id}`` (re-running a batch rewrites the same folder)."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        result = batch.coalesce(files_per_batch) if files_per_batch else batch
-        result.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
 
     spark = stream.sparkSession
     with _shuffle_partitions(spark, state_partitions, rocksdb):
@@ -74,34 +72,19 @@ def run_complete(stream: DataFrame, out: str, checkpoint: str, state_partitions:
     return _finish(query, timeout)
 
 
-def run_complete_in_memory(stream: DataFrame, name: str, checkpoint: str, state_partitions: int | None = None,
-                           available_now: bool = True, timeout: float | None = None,
-                           rocksdb: bool = False) -> DataFrame:
-    """Run an aggregating stream in complete mode into a driver-memory table ``name``.
-
-    Cheaper per micro-batch than writing files, but the whole result lives on the driver:
-    only for results known to be small (per ticker-year, per country-hour).  Returns the
-    final result table.
-    """
-    spark = stream.sparkSession
-    with _shuffle_partitions(spark, state_partitions, rocksdb):
-        writer = stream.writeStream.outputMode("complete").format("memory").queryName(name).option(
-            "checkpointLocation", checkpoint
-        )
-        query = _start(writer, available_now, None)
-    _finish(query, timeout)
-    return spark.table(name)
-
-
 def run_update(stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
                available_now: bool = True, timeout: float | None = None, rocksdb: bool = False):
-    """Run an aggregating stream in update mode: each batch writes only the changed rows."""
+    """Run an aggregating stream in update mode: each batch writes only the changed rows.
+
+    The stream may hold one stateful step.
+    """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
 
     spark = stream.sparkSession
-    with _shuffle_partitions(spark, state_partitions, rocksdb):
+    # With one stateful step, late rows are judged by the batch's own watermark, not the one before.
+    with _shuffle_partitions(spark, state_partitions, rocksdb), _session_settings(spark, {SEVERAL_STATEFUL_STEPS: "false"}):
         writer = stream.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
         query = _start(writer, available_now, None)
     return _finish(query, timeout)

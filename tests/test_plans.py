@@ -6,12 +6,14 @@ import pytest
 
 from tablewright.operators.cleaning import exclude_keep_nulls
 from tablewright.plans import api, purchases, quotes, ratings, sales, staff, text, trade, web
+from tablewright.sources import csv_lines
 
 PLAN_MODULES = [purchases, ratings, staff, quotes, sales, text, trade, api, web]
-# Jobs that write before returning (their plan is a read of what they wrote) or page in a loop.
+# Jobs that write before returning (their plan is a read of what they wrote), page in a loop or, as
+# the fail-fast one does on these tables, raise.
 WRITING = {"ratings_kfold_split_job", "ratings_holdout_per_user_job", "ratings_export_capped_files_job",
            "roster_csv_quarantine_job", "staff_not_null_validation_job", "word_count_raw_job",
-           "rest_makes_ingest_job", "sessions_csv_exchange_job"}
+           "rest_makes_ingest_job", "sessions_csv_exchange_job", "roster_csv_fail_fast_job"}
 
 
 def plan_text(df) -> str:
@@ -31,6 +33,14 @@ def test_no_python_evaluation(spark, sf001, name, fn):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_fail_fast_reading_has_no_python(spark):
+    # Two roster lines made up for the test.
+    lines = spark.createDataFrame([("r.csv", 1, "id,name,join_date,salary"), ("r.csv", 2, "1,Ann Lee,01.02.2020,10")],
+                                  "file_name string, line_no long, value string")
+    df = csv_lines.read_fail_fast(lines)
+    assert df.count() == 1 and "Python" not in plan_text(df.drop("file_name"))
+
+
 def test_null_tolerant_filter_reaches_the_scan(spark, sf001):
     df = exclude_keep_nulls(spark.read.parquet(sf001 + "/events.parquet"), "event_type", "error")
     plan = plan_text(df)

@@ -24,7 +24,7 @@ def test_restart_adds_no_duplicates(spark, tmp_path, rocksdb):
     def run():
         stream = spark.readStream.schema("k string, v long").option("maxFilesPerTrigger", 1).parquet(landing)
         totals = stream.groupBy("k").agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("n"))
-        runner.run_complete(totals, out, ckpt, state_partitions=2, files_per_batch=1, rocksdb=rocksdb)
+        runner.run_complete(totals, out, ckpt, state_partitions=2, rocksdb=rocksdb)
 
     _land(spark, landing, batches[0], "f0")
     _land(spark, landing, batches[1], "f1")
