@@ -8,6 +8,7 @@ its rule has a higher priority.
 from __future__ import annotations
 
 import json
+import re
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 FAMILIES = [
     ("mit", ("mit", "expat"), ()),
     ("apache", ("apache", "apache software"), ("2", "1 1", "1")),
-    ("gpl", ("gnu general public", "gnu gpl", "gpl", "gplv(?=[123])"), ("3", "2", "1")),
+    ("gpl", ("gnu general public", "gnu gpl", "gpl"), ("3", "2", "1")),
     ("lgpl", ("gnu lesser general public", "gnu library general public", "lgpl"), ("3", "2 1", "2")),
     ("agpl", ("gnu affero general public", "agpl"), ("3", "1")),
     ("mpl", ("mozilla public", "mpl"), ("2", "1 1", "1")),
@@ -45,9 +46,9 @@ FAMILIES = [
     ("cc-by", ("cc by", "creative commons attribution"), ("4", "3", "2 5", "2")),
     ("cc-by-sa", ("cc by sa", "creative commons attribution share ?alike"), ("4", "3", "2 5", "2")),
     ("cc-by-nc", ("cc by nc", "creative commons attribution non ?commercial"), ("4", "3", "2 5", "2")),
-    ("cc-by-nd", ("cc by nd", "creative commons attribution no ?deriv(?:ative|ative works|s)"), ("4", "3", "2 5")),
+    ("cc-by-nd", ("cc by nd", "creative commons attribution no ?deriv(?:ative works|atives|ative|s)"), ("4", "3", "2 5")),
     ("cc-by-nc-sa", ("cc by nc sa", "creative commons attribution non ?commercial share ?alike"), ("4", "3", "2 5")),
-    ("cc-by-nc-nd", ("cc by nc nd", "creative commons attribution non ?commercial no ?deriv(?:ative|ative works|s)"), ("4", "3")),
+    ("cc-by-nc-nd", ("cc by nc nd", "creative commons attribution non ?commercial no ?deriv(?:ative works|atives|ative|s)"), ("4", "3")),
 ]
 #: How a name is used: priority, weight as evidence, and the pattern around the name.
 FORMS = [
@@ -65,15 +66,22 @@ RULE = "array<struct<priority:int,label:string,weight:double,keyword:string,patt
 FOUND = "array<struct<start:int,close:int,priority:int,label:string,weight:double>>"
 
 
+def _keyword(name: str) -> str:
+    """The longest word that every text matching the name holds; what is optional or a choice doesn't count."""
+    return max(filter(str.isalnum, re.sub(r"\(.*\)", "", name).split()), key=len)
+
+
 def signature_rules() -> list[tuple[int, str, float, str, str]]:
     """Every rule: priority, label, weight, keyword and pattern, the most specific first."""
     rules = []
     for (label, names, versions), (priority, weight, form) in product(FAMILIES, FORMS):
         for name in names:
-            keyword = max(name.replace("(?=[123])", "").replace("[23]", " ").replace("?", "").replace("(", " ").split(), key=len)
-            body = form.format(f"(?:{name})").replace("  ", " ")
+            body = form.format(f"(?:{name})")
+            keyword = _keyword(name)
             for version in versions:
-                rules.append((priority, f"{label}-{version.replace(' ', '.')}", weight, keyword, f"{body} ?(?:version |v ?)?{version}(?: 0)?"))
+                number = f" ?(?:version |v ?)?{version}(?: 0)?"
+                either = f"(?:{body}{number}|{form.format(f'(?:{name}){number}')})"
+                rules.append((priority, f"{label}-{version.replace(' ', '.')}", weight, keyword, either))
             rules.append((priority, label, weight * 0.9, keyword, body))
     return sorted(rules, key=lambda r: -r[0])
 
