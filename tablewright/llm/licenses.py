@@ -50,17 +50,21 @@ FAMILIES = [
     ("cc-by-nc-sa", ("cc by nc sa", "creative commons attribution non ?commercial share ?alike"), ("4", "3", "2 5")),
     ("cc-by-nc-nd", ("cc by nc nd", "creative commons attribution non ?commercial no ?deriv(?:ative works|atives|ative|s)"), ("4", "3")),
 ]
+#: Words for giving out a work that tell of a license even where the word license is missing.
+OFFERED = "released|distributed|available|published|provided"
 #: How a name is used: priority, weight as evidence, and the pattern around the name.
 FORMS = [
-    (3, 1.0, "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?{} ?(?:public )?(?:licen[sc]e)?"),
+    (3, 1.0, f"(?:licensed|{OFFERED}) under (?:the )?(?:terms of (?:the )?)?{{}} ?(?:public )?(?:licen[sc]e)?"),
     (2, 0.9, "spdx licen[sc]e identifier {}(?: or later| only)?"),
     (2, 0.8, "under (?:the )?(?:terms of (?:the )?)?{} licen[sc]e"),
     (1, 0.6, "{} licen[sc]e"),
 ]
 #: Phrases that always count, whatever else is found: the phrase and its label.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+#: What may stand between two words.
+GAP = r"[\x00-/:-@\[-`{-\x7F]+"
 #: Only texts with one of these are looked at closely; every rule and phrase needs one of them.
-GATE = r"(?i)licen[sc]|cc[\x00-/:-@\[-`{-\x7F]+by"
+GATE = f"(?i)licen[sc]|cc{GAP}by|(?:{OFFERED}){GAP}under"
 
 RULE = "array<struct<priority:int,label:string,weight:double,keyword:string,pattern:string>>"
 FOUND = "array<struct<start:int,close:int,priority:int,label:string,weight:double>>"
