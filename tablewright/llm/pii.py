@@ -18,9 +18,29 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+#: Characters of an account number, without spaces, and the countries that use so many.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> re.Pattern:
+    """Group 1 is an account number of its country's length; with other letters, all that follows in groups."""
+    known = [
+        f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + f" ?[A-Z0-9]{{{length % 4}}}" * (length % 4 > 0)
+        for length, codes in IBAN_LENGTHS.items()
+    ]
+    other = f"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9])"
+    return re.compile(rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({'|'.join([*known, other])}))")
+
+
+IBAN = _account_pattern()
+
 #: Words that make a span of a kind more likely when they stand near it.
 CONTEXT = {
     "email": ("mail", "contact", "write to", "@"),
@@ -66,6 +86,15 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", at + 1)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass their check; one that fails hides none that starts inside it."""
+    end = 0
+    for found in IBAN.finditer(text):
+        if found.start() >= end and mod97(found[1]):
+            end = found.end(1)
+            yield found.span(1)
+
+
 def _matching(pattern: re.Pattern, confirms: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (m.span() for m in pattern.finditer(text) if confirms(m[0]))
 
@@ -75,7 +104,7 @@ FINDERS: dict[str, Callable[[str], Iterator[tuple[int, int]]]] = {
     "ip": _matching(IP, lambda t: all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in t.split("."))),
     "card": _matching(CARD, lambda t: 13 <= len(_digits(t)) <= 19 and luhn(t)),
     "phone": _matching(PHONE, lambda t: 9 <= len(_digits(t)) <= 15),
-    "iban": _matching(IBAN, mod97),
+    "iban": _accounts,
     "national_id": _matching(NATIONAL_ID, lambda t: t[:3] not in ("000", "666") and t[0] != "9" and t[4:6] != "00" and t[7:] != "0000"),
 }
 
