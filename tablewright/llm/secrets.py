@@ -27,8 +27,8 @@ GATES = {"assign": r"(?i)(?:passw(?:or)?d|secret|token|api_?key)[\"']?\x20*[:=]"
 KINDS = [*PATTERNS, "random"]
 
 ALPHABET = string.ascii_lowercase + string.ascii_uppercase + string.digits + "+/_-="
-#: Tokens that the models judge: long enough to tell, and with a digit or a change of case inside.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9]|[A-Z]*[a-z+/_=-]+[A-Z])[0-9+/_=-]*[A-Za-z][A-Za-z0-9+/_=-]{18,}+"
+#: Tokens that the models judge: long enough to tell, with a letter, and with a digit or a change of case inside.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9]|[A-Z]*[a-z+/_=-]+[A-Z])[A-Za-z0-9+/_=-]{19,}+"
 TOKEN_GATE = r"[A-Za-z0-9+/_=-]{19}"
 
 
