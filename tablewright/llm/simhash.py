@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
@@ -46,17 +46,22 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(df: DataFrame, shingle: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id and its text's fingerprint as a signed long; a null text counts as empty."""
+def with_fingerprints(df: DataFrame, shingle: int = 3, doc_id: str = "doc_id", text: str = "text", **also: str) -> DataFrame:
+    """doc_id and its text's fingerprint as a signed long; a null text counts as empty.
+
+    ``also`` names further columns of whole numbers to take along, each by its new name.
+    """
+    names = ["doc_id", *also]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "").cast(pa.binary())
             prints = np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([*map(batch.column, names), pa.array(prints.view(np.int64))], names=[*names, "fingerprint"])
 
-    docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return docs.mapInArrow(hashed, "doc_id long, fingerprint long")
+    numbers = [F.col(old).cast("long").alias(new) for new, old in zip(names, [doc_id, *also.values()])]
+    docs = df.select(*numbers, F.col(text).cast("string").alias("text"))
+    return docs.mapInArrow(hashed, ", ".join(f"{name} long" for name in [*names, "fingerprint"]))
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,6 +138,15 @@ def near_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return met.mapInArrow(_links(distance), "a long, b long").filter("a <> b").distinct()
 
 
+def _with_least(prints: DataFrame, order: Column, distance: int) -> DataFrame:
+    """The rows of stored fingerprints with ``least``, the smallest ``order`` in their component."""
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprints")
+    roots = connected_components(near_fingerprints(distinct, distance)).withColumnRenamed("node", "fingerprint")
+    known = distinct.join(roots, "fingerprint", "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = known.groupBy("root").agg(F.min("first").alias("least"))
+    return prints.join(known.join(smallest, "root").select("fingerprint", "least"), "fingerprint")
+
+
 def near_duplicates(df: DataFrame, distance: int = DISTANCE, shingle: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, fingerprint (hexadecimal) and component_id of every row.
 
@@ -141,23 +155,22 @@ def near_duplicates(df: DataFrame, distance: int = DISTANCE, shingle: int = 3, d
     of them cost no more than one row each.  Other columns are not read.
     """
     prints = stored(with_fingerprints(df, shingle, doc_id, text), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
-    roots = connected_components(near_fingerprints(distinct, distance)).withColumnRenamed("node", "fingerprint")
-    known = distinct.join(roots, "fingerprint", "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = known.groupBy("root").agg(F.min("first").alias("component_id"))
-    component = known.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(component, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    return _with_least(prints, F.col("doc_id"), distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("least").alias("component_id")
     )
 
 
 def drop_near_duplicates(df: DataFrame, distance: int = DISTANCE, shingle: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Of each component only the document with the smallest id; columns stay as they are.
+    """Of each component only one row, that with the smallest id; columns stay as they are.
 
-    Rows that share an id count as one document and stay or go together; rows without one stay.
+    Every row is judged by its own text, also where rows share an id or have none.  The rows are
+    stored with a key first, so that the key of a row is the same whenever it is read.
     """
-    gone = near_duplicates(df, distance, shingle, doc_id, text).filter("doc_id <> component_id").select(F.col("doc_id").alias("_gone"))
-    return df.join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
+    rows = stored(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    prints = stored(with_fingerprints(rows, shingle, doc_id, text, row="_row"), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    gone = _with_least(prints, order, distance).filter("row <> least.row").select(F.col("row").alias("_row"))
+    return rows.join(gone, "_row", "left_anti").drop("_row")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,14 @@ def test_near_duplicates_match_all_pairs(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_go_row_by_row(spark):
+    """One row of each group stays, whether its copies share the id, have another, or have none."""
+    a, b, c, d = (sentence(seed, 60) for seed in (70, 71, 72, 73))
+    rows = [(1, a), (2, b), (3, a), (3, c), (None, b), (None, d), (None, d)]
+    df = spark.createDataFrame(rows * 2, "doc_id long, text string").repartition(3)
+    same_rows(simhash.drop_near_duplicates(df).collect(), [(1, a), (2, b), (3, c), (None, d)])
+
+
 @pytest.mark.parametrize("few", [1, 6])
 def test_dense_and_sparse_fingerprint_groups_are_connected(spark, few, monkeypatch):
     monkeypatch.setattr(simhash, "FEW", few)
