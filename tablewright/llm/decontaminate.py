@@ -14,12 +14,13 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.inputs import documents
-from tablewright.tables import read_table
+from tablewright.tables import read_table, run_folder
 
 #: Letters A-Z become a-z; everything else below 128 but digits and a-z parts words.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -129,38 +130,61 @@ class ItemAutomaton:
         return runs, {name for state in found for name in self.items[state]}
 
 
-def _automata(items: DataFrame, window: int, item_id: str, text: str) -> list[Broadcast]:
-    """Automata of at most WORDS_AT_ONCE words and one item, built while the items stream by."""
-    context, out, held, size = items.sparkSession.sparkContext, [], [], 0
+def _automata(items: DataFrame, window: int, item_id: str, text: str) -> list[str]:
+    """Files with one automaton each, of at most WORDS_AT_ONCE words and one item, in the shared scratch folder.
 
-    def close() -> None:
-        out.append(context.broadcast(zlib.compress(pickle.dumps(ItemAutomaton(held, window)), 1)))
+    Items are dealt out so that a task gets about as many words as fill one automaton.
+    """
+    spark, at_once = items.sparkSession, WORDS_AT_ONCE
+    named = items.select(F.col(item_id).cast("string").alias("name"), F.col(text).cast("string").alias("text"))
+    n_words = named.agg(F.sum(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")))).first()[0] or 0
 
-    for row in items.select(F.col(item_id).cast("string"), F.col(text).cast("string")).toLocalIterator():
-        words = (row[1] or "").encode().translate(FOLD).split()
-        held.append((row[0] or "", words))
-        size += len(words)
-        if size >= WORDS_AT_ONCE:
-            close()
-            held, size = [], 0
-    if held:
-        close()
-    return out
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            return pa.record_batch([pa.array([zlib.compress(pickle.dumps(ItemAutomaton(held, window)), 1)], pa.binary())], names=["automaton"])
+
+        for batch in batches:
+            for name, content in zip(batch.column("name").to_pylist(), batch.column("text").to_pylist()):
+                words = (content or "").encode().translate(FOLD).split()
+                held.append((name or "", words))
+                size += len(words)
+                if size >= at_once:
+                    yield packed()
+                    held, size = [], 0
+        if size:
+            yield packed()
+
+    folder = run_folder(spark, "automata")
+    blocks = named.repartition(n_words // at_once + 1).mapInArrow(build, "automaton binary")
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return sorted(spark.read.schema(blocks.schema).parquet(folder).inputFiles())
+
+
+def _unpacked(file: str) -> ItemAutomaton | None:
+    """The automaton in a file; that of a task without items has none."""
+    store, path = FileSystem.from_uri(file)
+    packed = pq.read_table(path, filesystem=store).column("automaton").to_pylist()
+    return pickle.loads(zlib.decompress(packed[0])) if packed else None
 
 
 class _Scanner:
     """Scans texts with each automaton in turn; holds one unpacked automaton at a time."""
 
-    def __init__(self, automata: list[Broadcast]):
+    def __init__(self, automata: list[str]):
         self.automata, self.at, self.held = automata, -1, None
 
     def scan(self, texts: pa.Array) -> list[tuple[int, list[tuple[int, int]], set[str]]]:
         """For each text: how many words it has, the runs of hit words, and the items found."""
         words = [t.translate(FOLD).split() for t in pc.fill_null(texts, "").cast(pa.binary()).to_pylist()]
         out = [(len(w), [], set()) for w in words]
-        for i, packed in enumerate(self.automata):
+        for i, file in enumerate(self.automata):
             if self.at != i:
-                self.held, self.at = pickle.loads(zlib.decompress(packed.value)), i
+                self.held = None
+                self.held, self.at = _unpacked(file), i
+            if self.held is None:
+                continue
             for (_, runs, names), w in zip(out, words):
                 more, found = self.held.scan(w)
                 runs += more
