@@ -1,22 +1,23 @@
 """Frequent phrases whose words keep company, mined shard by shard and then counted exactly.
 
 A phrase that occurs ``least`` times in a corpus of four shards occurs at least a fourth of that in
-one of them.  So every shard is first mined completely at that lower support.  The union of what is
-frequent somewhere is marked in a bitmap of fixed size, and a second reading counts the marked
-phrases of all texts exactly, by their words.  A false mark costs a count, never a result.
+one of them.  So every shard is first mined completely at that lower support, one phrase length after
+the other, as a frequent phrase has frequent parts.  What is frequent in a shard, and can be frequent in
+all of them together, is marked in a bitmap of fixed size.  A last reading counts the marked phrases of all
+texts exactly, by their words.  A false mark costs a count, never a result.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.tables import read_table, stored
@@ -26,8 +27,10 @@ FOLD = bytes(
     c + 32 if 65 <= c <= 90 else 32 if c == 9 else 46 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256)
 )
 SHARDS = 4
-#: Places in the bitmap of candidates: 16 MB, whatever the corpus.
-PLACES = 1 << 27
+#: Mining counts hashes of this many values; the bitmap has 16 MB, whatever the corpus.
+HASHES, PLACES = 1 << 40, 1 << 27
+#: Phrases that a task holds before it sends their counts.
+HELD = 1 << 22
 CHUNK = 1 << 21
 NGRAM_HASH = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,14 +68,24 @@ class _Phrases:
         self.hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in ids), np.uint64, len(ids))
         self.n_words = int(np.count_nonzero(self.ids))
 
-    def by_length(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Length, starts, exact numbers within the chunk, and hashes that are the same everywhere."""
+    def by_length(self, longest: int, marked: np.ndarray, known: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Length, starts, exact numbers within the chunk, and hashes that are the same everywhere.
+
+        Of the first ``known`` lengths only marked phrases are given, and of each longer one
+        only those whose parts were.
+        """
         starts, of = np.flatnonzero(self.ids), len(self.hashes)
         codes, hashes = self.ids[starts], self.hashes[self.ids[starts]]
         for length in range(1, longest + 1):
-            yield length, starts, codes, hashes ^ hashes >> np.uint64(31)
-            going = starts + length < len(self.ids)
-            going[going] = self.ids[starts[going] + length] > 0
+            mixed = (hashes ^ hashes >> np.uint64(31)) % np.uint64(HASHES)
+            if length <= known:
+                at = mixed % np.uint64(PLACES)
+                here = marked[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+                starts, codes, hashes, mixed = starts[here], codes[here], hashes[here], mixed[here]
+            yield length, starts, codes, mixed
+            given = np.zeros(len(self.ids) + 1, bool)
+            given[starts] = True
+            going = given[starts + 1]
             starts, codes, hashes = starts[going], codes[going], hashes[going]
             following = self.ids[starts + length]
             if len(codes) and int(codes.max()) >= (1 << 62) // of:
@@ -81,39 +94,62 @@ class _Phrases:
             hashes = (hashes ^ hashes >> np.uint64(29)) * NGRAM_HASH + self.hashes[following]
 
 
-def _per_lang(count: Callable[[_Phrases, str], pa.RecordBatch]):
-    """Apply ``count`` to every chunk of each language's texts."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch.column("lang")
-            for lang in pc.unique(langs).to_pylist():
-                texts = batch.column("text").filter(pc.equal(langs, lang)).cast(pa.binary())
-                for chunk in _chunks(texts.to_pylist()):
-                    yield count(_Phrases(chunk, lang), lang)
-
-    return counted
+def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Phrases]]:
+    """Every chunk of the texts of each language."""
+    for batch in batches:
+        langs = batch.column("lang")
+        for lang in pc.unique(langs).to_pylist():
+            texts = batch.column("text").filter(pc.equal(langs, lang)).cast(pa.binary())
+            for chunk in _chunks(texts.to_pylist()):
+                yield lang, _Phrases(chunk, lang)
 
 
-def _candidates(texts: DataFrame, longest: int, least: int) -> bytes:
-    """Bitmap of the phrases that are frequent in a shard; the tasks that read the texts make up the shards."""
+def _frequent_in_a_shard(texts: DataFrame, length: int, least: int, marks: Broadcast) -> Iterator[tuple[int, bytes]]:
+    """Blocks of the bitmap for phrases of one length; the tasks that read the texts make up the shards.
 
-    def count(phrases: _Phrases, lang: str) -> pa.RecordBatch:
-        shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
-        hashes = np.concatenate([found[3] for found in phrases.by_length(longest)])
-        keys, n = np.unique(hashes // np.uint64(SHARDS) * np.uint64(SHARDS) + shard, return_counts=True)
-        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
-
-    mined = texts.mapInArrow(_per_lang(count), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    place = F.call_function("shiftrightunsigned", F.col("key"), F.lit(SHARDS.bit_length() - 1)).bitwiseAND(F.lit(PLACES - 1))
-    frequent = mined.filter(F.col("n") >= -(-least // SHARDS)).select((place + 1).alias("place"))  # Spark counts them from 1
-    blocks = frequent.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
-    )
-    bitmap = bytearray(PLACES // 8)
-    for block, bits in blocks.collect():  # at most 4,096 blocks of 4 KB
-        bitmap[(block - 1) << 12 : block << 12] = bits
-    return bytes(bitmap)
+    Counts from ``least`` on are all the same here, so a hash, its shard and its count share one number.
+    """
+    width = least.bit_length()
+
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId() % SHARDS
+        held: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            hashes = np.concatenate(held).view(np.int64)
+            held.clear()
+            hashes.sort()
+            ends = np.flatnonzero(np.append(hashes[1:] != hashes[:-1], len(hashes) > 0))
+            n = np.minimum(np.diff(ends, prepend=-1), least)
+            return pa.record_batch([pa.array((hashes[ends] * SHARDS + shard << width) + n)], names=["mined"])
+
+        for _, phrases in _chunked(batches):
+            *_, (*_, hashes) = phrases.by_length(length, np.frombuffer(marks.value, np.uint8), length - 1)
+            held.append(hashes)
+            if sum(map(len, held)) >= HELD:
+                yield counted()
+        if held:
+            yield counted()
+
+    key, n = F.shiftright("mined", width), F.col("mined").bitwiseAND(F.lit((1 << width) - 1))
+    mined = texts.mapInArrow(mine, "mined long").repartition(F.shiftright("mined", width + SHARDS.bit_length() - 1))
+    in_shard = mined.groupBy(F.shiftright("mined", width + SHARDS.bit_length() - 1).alias("hash"), key.alias("key")).agg(F.sum(n).alias("n"))
+    frequent = in_shard.groupBy("hash").agg(F.max("n").alias("most"), F.sum("n").alias("n")).filter(f"most >= {-(-least // SHARDS)} and n >= {least}")
+    places = frequent.select((F.col("hash") % PLACES + 1).alias("place"))  # Spark counts them from 1
+    blocks = places.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    return ((r.block - 1, r.bits) for r in blocks.collect())  # at most 4,096 blocks of 4 KB
+
+
+def _candidates(texts: DataFrame, longest: int, least: int) -> Broadcast:
+    """Bitmap of all phrases that are frequent in a shard."""
+    bitmap, spark = np.zeros((PLACES >> 15, 1 << 12), np.uint8), texts.sparkSession
+    marks = spark.sparkContext.broadcast(bitmap.tobytes())
+    for length in range(1, longest + 1):
+        for block, bits in _frequent_in_a_shard(texts, length, least, marks):
+            bitmap[block] |= np.frombuffer(bits, np.uint8)
+        marks.unpersist()
+        marks = spark.sparkContext.broadcast(bitmap.tobytes())
+    return marks
 
 
 def frequent_phrases(
@@ -129,30 +165,24 @@ def frequent_phrases(
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
     )
-    spark = df.sparkSession
-    marked = spark.sparkContext.broadcast(_candidates(texts, longest, least))
-
-    def count(phrases: _Phrases, lang: str) -> pa.RecordBatch:
-        bits = np.frombuffer(marked.value, np.uint8)
-        found, lengths, counts = [b""], [0], [phrases.n_words]
-        for length, starts, codes, hashes in phrases.by_length(longest):
-            places = hashes // np.uint64(SHARDS) & np.uint64(PLACES - 1)
-            here = bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 == 1
-            _, first, n = np.unique(codes[here], return_index=True, return_counts=True)
-            at = starts[here][first].tolist()
-            found += [b" ".join(phrases.words[a : a + length]) for a in at]
-            lengths += [length] * len(at)
-            counts += n.tolist()
-        columns = [pa.array([lang] * len(found)), pa.array(found, pa.binary()).cast(pa.string()), pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())]
-        return pa.record_batch(columns, names=["lang", "phrase", "words", "n"])
-
-    counted = texts.mapInArrow(_per_lang(count), "lang string, phrase string, words int, n long")
-    totals = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return totals.filter((F.col("n") >= least) | (F.col("words") == 0))
-
-
-def _part(start: Column | int, length: Column | int) -> Column:
-    return F.array_join(F.slice("_words", start, length), " ")
+    marks = _candidates(texts, longest, least)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.frombuffer(marks.value, np.uint8)
+        for lang, phrases in _chunked(batches):
+            found, counts = [b""], [phrases.n_words]
+            for length, starts, codes, _ in phrases.by_length(longest, marked, longest):
+                _, first, n = np.unique(codes, return_index=True, return_counts=True)
+                at = starts[first].tolist()
+                found += [b" ".join(phrases.words[a : a + length]) for a in at]
+                counts += n.tolist()
+            columns = [pa.array([lang] * len(found)), pa.array(found, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())]
+            yield pa.record_batch(columns, names=["lang", "phrase", "n"])
+
+    counted = texts.mapInArrow(count, "lang string, phrase string, n long")
+    totals = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("phrase") == ""))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return totals.select("lang", "phrase", words.alias("words"), "n")
 
 
 def collocations(
@@ -167,26 +197,29 @@ def collocations(
     phrase, a, l, r, n (all words of the language), score; an empty table gives no rows.
     """
     counts = stored(frequent_phrases(df, longest, least, text, lang), "phrases")
-    phrases = counts.filter("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), F.split("phrase", " ").alias("_words"))
-    parts = counts.filter("words > 0").select("lang", F.col("phrase").alias("part"), F.col("n"))
+    phrases = counts.filter("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
+    parts = counts.filter("words > 0").select("lang", F.col("phrase").alias("part"), "n")
 
-    cuts = phrases.select("lang", "phrase", "a", "_words", F.explode(F.expr("sequence(1, words - 1)")).alias("k"))
-    cuts = cuts.select("lang", "phrase", "a", "k", _part(1, F.col("k")).alias("left"), _part(F.col("k") + 1, F.size("_words")).alias("right"))
+    inner = F.expr(
+        "flatten(transform(sequence(2, words - 1), m -> transform(sequence(1, words - m + 1), s -> array_join(slice(split(phrase, ' '), s, m), ' '))))"
+    )
+    held = phrases.filter("words > 2").select("lang", F.explode(inner).alias("phrase"), "a")
+    holders = held.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
+    alone = F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * inside_percent)
+    kept = phrases.join(holders, ["lang", "phrase"], "left").filter(alone)
+
+    cuts = kept.select("lang", "phrase", "a", "words", F.explode(F.expr("sequence(1, words - 1)")).alias("k")).selectExpr(
+        "lang", "phrase", "a", "k", "substring_index(phrase, ' ', k) AS left", "substring_index(phrase, ' ', k - words) AS right"
+    )
     for side, name in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(parts.withColumnsRenamed({"part": side, "n": name}), ["lang", side])
+        cuts = cuts.join(parts.withColumnsRenamed({"part": side, "n": name}), ["lang", side]).drop(side)
     score = F.expr(
         "CAST(a AS DECIMAL(15,0)) * CAST(a AS DECIMAL(15,0)) * 1000000BD div (CAST(l AS DECIMAL(19,0)) * CAST(r AS DECIMAL(19,0)))"
     )
     scored = cuts.withColumn("score", score).groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
 
-    inner = F.expr("flatten(transform(sequence(2, words - 1), m -> transform(sequence(1, words - m + 1), s -> array_join(slice(_words, s, m), ' '))))")
-    held = phrases.filter("words > 2").select("lang", F.explode(inner).alias("phrase"), "a")
-    holders = held.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    alone = F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * inside_percent)
-    kept = scored.join(holders, ["lang", "phrase"], "left").filter(alone).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    ranked = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
     words = counts.filter("words = 0").select("lang", "n")
     return ranked.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
