@@ -58,3 +58,28 @@ def last_part(c: str | Column, sep: str) -> Column:
 def prefix_before(c: str | Column, sep: str) -> Column:
     """The text up to the first ``sep`` (all of it when ``sep`` is absent)."""
     return F.substring_index(_c(c), sep, 1)
+
+
+def last_values(entries: Column) -> Column:
+    """A map from an array of (name, value) in which a repeated name has its last value."""
+    placed = F.array_sort(F.transform(entries, lambda e, i: F.struct(e["name"].alias("name"), i.alias("i"), e["value"].alias("value"))))
+    last = F.filter(placed, lambda e, i: ~F.get(placed, i + 1)["name"].eqNullSafe(e["name"]))
+    return F.map_from_entries(F.transform(last, lambda e: F.struct(e["name"], e["value"])))
+
+
+def url_parts(url: str | Column) -> Column:
+    """``scheme``, ``host``, ``path`` and ``params`` of an address as written, without its ``#`` part.
+
+    Without ``://`` the scheme and the host are NULL and the path is the whole address.  A parameter that repeats has
+    its last value.  A NULL address has NULL parts.
+    """
+    whole = F.substring_index(F.col(url) if isinstance(url, str) else url, "#", 1)
+    address = F.substring_index(whole, "?", 1)
+    scheme = F.when(F.contains(address, F.lit("://")), F.substring_index(address, "://", 1))
+    rest = F.substr(address, F.length(scheme) + 4)
+    host = F.substring_index(rest, "/", 1)
+    pieces = F.filter(F.split(F.substr(whole, F.length(address) + 2), "&"), lambda p: p != "")
+    name = lambda p: F.substring_index(p, "=", 1)
+    named = F.transform(pieces, lambda p: F.struct(name(p).alias("name"), F.substr(p, F.length(name(p)) + 2).alias("value")))
+    path = F.when(scheme.isNull(), address).otherwise(F.substr(rest, F.length(host) + 1))
+    return F.struct(scheme.alias("scheme"), host.alias("host"), path.alias("path"), last_values(named).alias("params"))

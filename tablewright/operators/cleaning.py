@@ -98,6 +98,15 @@ def enforce_not_null(df: DataFrame, required: Sequence[str], report: Sequence[st
     return valid, violations
 
 
+def misfits(typed: dict[str, Column]) -> Column:
+    """Names of the stored columns whose value has no typed form, in alphabetical order.
+
+    ``typed`` maps stored columns to typed expressions of them; a NULL breaks no rule.
+    """
+    broken = [F.when(F.col(name).isNotNull() & typed[name].isNull(), F.lit(name)) for name in sorted(typed)]
+    return F.filter(F.array(*broken), lambda name: name.isNotNull())
+
+
 def enforce_schema(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Cast to ``schema`` with ``try_cast``; rows breaking a type or NOT NULL go to violations.
 

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.ordering import global_index
+from tablewright.operators.ordering import carry_forward, global_index
 
 
 def _names(cols: Sequence[str] | str) -> list[str]:
@@ -108,6 +108,58 @@ def floor_join(points: DataFrame, starts: DataFrame, x: str, start: str) -> Data
     return out.drop("_at", "_start", "_end")
 
 
+def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str] | str, left_at: str, right_at: str,
+              ties: Sequence[str] = (), pieces: int | None = None) -> DataFrame:
+    """Each left row with the latest row of ``right`` that has its keys and ``right_at <= left_at``.
+
+    Both sides are put in one order and the latest right row is carried forward, so no pair of rows
+    is built and a key with a large share of the rows is spread over many tasks.  Of right rows at the same
+    time the one with the greatest ``ties`` counts.  Left rows without a match, with a NULL key or a
+    NULL time keep one row with NULLs.  Output: all left columns, then the right ones but the keys.
+    """
+    keys = _names(by)
+    clash = (set(left.columns) & set(right.columns)) - set(keys)
+    if clash:
+        raise ValueError(f"columns on both sides would be overwritten: {sorted(clash)}")
+    known = F.lit(True)
+    for k in [*keys, right_at]:
+        known = known & F.col(k).isNotNull()
+    key_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    rows = right.where(known).select(*key_cols, F.col(right_at).alias("_at"), F.lit(0).alias("_side"), F.struct(*ties, F.lit(0)).alias("_tie"),
+                                     F.struct(*right.columns).alias("_r"))
+    asking = left.select(*key_cols, F.col(left_at).alias("_at"), F.lit(1).alias("_side"), F.struct(*left.columns).alias("_l"))
+    both = rows.unionByName(asking, allowMissingColumns=True)
+    found = carry_forward(both, [c for c in both.columns if c.startswith("_k")], ["_at", "_side", "_tie"], "_r", "_found", pieces)
+    return found.where(F.col("_side") == 1).select(
+        *[F.col(f"_l.`{c}`") for c in left.columns], *[F.col(f"_found.`{c}`") for c in right.columns if c not in keys]
+    )
+
+
+def overlap_join(left: DataFrame, right: DataFrame, left_range: tuple[str, str], right_range: tuple[str, str],
+                 how: str = "inner") -> DataFrame:
+    """Pairs of ranges that share at least one number, both ends inclusive.
+
+    Of two overlapping ranges one starts inside the other: the right one in the left, or the left one
+    strictly later in the right.  These two cases exclude each other, so two point lookups with
+    :func:`range_join` give each pair once, however wide, nested or repeated the ranges are.  Ranges that end
+    before they start or have a NULL end are empty.  ``how`` is 'inner' or 'left'; a left join gives a left row
+    without partner one row with NULLs.  Columns: ``left`` and ``right``, each a whole row as a struct.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("overlap_join supports 'inner' and 'left'")
+    (lo, hi), (other_lo, other_hi) = left_range, right_range
+    l = left.select(F.struct(*left.columns).alias("left"), F.col(lo).alias("l_lo"), F.col(hi).alias("l_hi"))
+    r = right.select(F.struct(*right.columns).alias("right"), F.col(other_lo).alias("r_lo"), F.col(other_hi).alias("r_hi"))
+    held_l, held_r = l.where("l_lo <= l_hi"), r.where("r_lo <= r_hi")
+    starts_inside = range_join(held_r, held_l, "r_lo", "l_lo", "l_hi", "inner")
+    starts_later = range_join(held_l, held_r, "l_lo", "r_lo", "r_hi", "inner").where("l_lo > r_lo")
+    pairs = starts_inside.select("left", "right").unionByName(starts_later.select("left", "right"))
+    if how == "inner":
+        return pairs
+    alone = l.select("left").join(pairs.select(F.col("left").alias("paired")).distinct(), F.col("left").eqNullSafe(F.col("paired")), "left_anti")
+    return pairs.unionByName(alone, allowMissingColumns=True)
+
+
 def null_key_join(left: DataFrame, right: DataFrame, key: str, cache: bool = False) -> DataFrame:
     """Left join in which NULL-key rows skip the shuffle and come back padded with NULLs.
 

@@ -7,7 +7,7 @@ quantity text.  Jobs that count money first reduce it to one row per ``purchase_
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.parsing import (
@@ -18,9 +18,10 @@ from tablewright.functions.parsing import (
     quantity_class,
     strict_int,
 )
-from tablewright.operators.joins import floor_join, range_join
+from tablewright.operators.cleaning import misfits
+from tablewright.operators.joins import floor_join, overlap_join, range_join
 from tablewright.operators.ordering import running_total
-from tablewright.tables import read_table
+from tablewright.tables import read_table, run_folder, stored
 
 # Products every "core" customer must have bought.
 CORE_PRODUCTS = ["P001", "P002", "P003", "P004", "P005"]
@@ -187,6 +188,62 @@ def purchase_ip_floor_location(purchases: DataFrame, blocks: DataFrame) -> DataF
     return out.select("purchase_id", "client_ip", "ip_start", "location")
 
 
+def network_location_overlaps(networks: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each address block that a network reaches and the addresses they share; networks without any stay."""
+    pairs = overlap_join(networks.select("network_id", "ip_start", "ip_end"), blocks.select("ip_start", "ip_end", "location"),
+                         ("ip_start", "ip_end"), ("ip_start", "ip_end"), "left")
+    met = F.col("right").isNotNull()
+    first = F.when(met, F.greatest("left.ip_start", "right.ip_start"))
+    last = F.when(met, F.least("left.ip_end", "right.ip_end"))
+    return pairs.select("left.network_id", F.col("right.ip_start").alias("block_start"), "right.location", first.alias("first_ip"),
+                        last.alias("last_ip"), F.coalesce(last - first + 1, F.lit(0)).cast("long").alias("n_addresses"))
+
+
+STORED_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})\z"
+
+
+def purchase_types() -> dict[str, Column]:
+    """The typed form of each raw purchase column that has a rule; NULL where the stored value breaks it."""
+    code = normalized_code("product_code")
+    return {
+        "product_code": F.when(code.rlike(r"^P[0-9]{3}\z"), code),
+        "qty_text": strict_int("qty_text"),
+        "purchased_on": F.when(F.col("purchased_on").rlike(STORED_DATE), purchase_date("purchased_on")),
+        "client_ip": F.when(F.col("client_ip").between(0, 4294967295), F.col("client_ip")),
+    }
+
+
+def typed_purchases(purchases: DataFrame) -> DataFrame:
+    """Raw purchases with typed fields and the names of stored columns that do not fit their type."""
+    typed = purchase_types()
+    return purchases.select(
+        "purchase_id", "customer_id", typed["product_code"].alias("product_code"), typed["qty_text"].alias("qty"), "amount",
+        typed["purchased_on"].alias("purchase_date"), typed["client_ip"].alias("client_ip"), misfits(typed).alias("bad_fields"),
+    )
+
+
+def customer_summaries(purchases: DataFrame, precision: int = 15) -> DataFrame:
+    """One sketch of the distinct customers of each calendar month: ``month`` (its first day), ``customers``.
+
+    A sketch takes at most ``2 ** precision`` bytes; at 15 its standard error is about 0.5%.
+    """
+    dated = purchases.select("customer_id", F.trunc(purchase_date("purchased_on"), "month").alias("month")).where("month is not null")
+    return dated.groupBy("month").agg(F.hll_sketch_agg("customer_id", precision).alias("customers"))
+
+
+def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Add the sketches of further purchases to those of the same months; loading rows twice changes nothing."""
+    return old.unionByName(new).groupBy("month").agg(F.hll_union_agg("customers").alias("customers"))
+
+
+def customers_per_period(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct customers of each month and quarter, from the monthly sketches alone."""
+    year = F.year("month").cast("string")
+    periods = F.array(F.date_format("month", "yyyy-MM"), F.concat(year, F.lit("-Q"), F.quarter("month")))
+    merged = summaries.select(F.explode(periods).alias("period"), "customers").groupBy("period").agg(F.hll_union_agg("customers").alias("customers"))
+    return merged.select("period", F.hll_sketch_estimate("customers").cast("double").alias("customers"))
+
+
 def qty_text_classes(purchases: DataFrame) -> DataFrame:
     """Row counts per quantity class ('integer', 'decimal', 'blank', 'text' or NULL)."""
     return purchases.groupBy(quantity_class("qty_text").alias("class")).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -263,6 +320,31 @@ def customer_products_concat_job(spark: SparkSession, data_dir: str) -> DataFram
     return customer_products_concat(_purchases(spark, data_dir))
 
 
+
+def network_location_overlaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_location_overlaps(read_table(spark, data_dir, "ip_networks"), read_table(spark, data_dir, "ip_blocks"))
+
+
+def purchases_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes purchases that fit to a typed table and the others, as they are, to a quarantine; returns both, typed."""
+    columns = ["purchase_id", "customer_id", "product_code", "qty_text", "amount", "purchased_on", "client_ip"]
+    raw = unique_purchases(read_table(spark, data_dir, "purchases"), *columns)
+    checked = stored(raw.withColumn("_fits", F.size(misfits(purchase_types())) == 0), "purchases-checked")
+    table, quarantine = run_folder(spark, "purchases-typed"), run_folder(spark, "purchases-quarantine")
+    typed_purchases(checked.where("_fits")).drop("bad_fields").write.parquet(table)
+    checked.where("NOT _fits").drop("_fits").write.parquet(quarantine)
+    good = spark.read.parquet(table).withColumn("bad_fields", F.array().cast("array<string>"))
+    return good.unionByName(typed_purchases(spark.read.schema(raw.schema).parquet(quarantine)))
+
+
+def customers_per_period_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores monthly summaries of the purchases of each month's first half, adds the others and reports."""
+    rows = read_table(spark, data_dir, "purchases", "customer_id", "purchased_on")
+    late = F.dayofmonth(purchase_date("purchased_on")) > 15
+    summaries = stored(customer_summaries(rows.where(~late)), "customer-summaries")
+    return customers_per_period(stored(merge_summaries(summaries, customer_summaries(rows.where(late))), "customer-summaries"))
+
+
 # DuckDB statements of the same results, over views named after the tables. -------------
 
 _UNIQUE_DATED = """
@@ -380,3 +462,37 @@ SELECT customer_id, string_agg(code, ',' ORDER BY code) AS products, count(*) AS
 FROM (SELECT DISTINCT customer_id, upper(trim(product_code)) AS code FROM purchases)
 GROUP BY customer_id
 """
+
+NETWORK_LOCATION_OVERLAPS_SQL = """
+SELECT n.network_id, b.ip_start AS block_start, b.location, greatest(n.ip_start, b.ip_start) AS first_ip,
+       least(n.ip_end, b.ip_end) AS last_ip, least(n.ip_end, b.ip_end) - greatest(n.ip_start, b.ip_start) + 1 AS n_addresses
+FROM ip_networks n JOIN ip_blocks b ON greatest(n.ip_start, b.ip_start) <= least(n.ip_end, b.ip_end)
+UNION ALL
+SELECT network_id, NULL, NULL, NULL, NULL, 0 FROM ip_networks n
+WHERE NOT EXISTS (SELECT 1 FROM ip_blocks b WHERE greatest(n.ip_start, b.ip_start) <= least(n.ip_end, b.ip_end))
+"""
+
+PURCHASES_TYPED_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM purchases),
+t AS (
+  SELECT *, CASE WHEN regexp_full_match(upper(trim(product_code, ' ')), 'P[0-9]{3}') THEN upper(trim(product_code, ' ')) END AS code,
+         CASE WHEN regexp_full_match(trim(qty_text, ' '), '[+-]?[0-9]+') THEN try_cast(trim(qty_text, ' ') AS INTEGER) END AS qty,
+         CASE WHEN regexp_full_match(purchased_on, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(purchased_on, '%Y-%m-%d')
+              WHEN regexp_full_match(purchased_on, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(purchased_on, '%d/%m/%Y') END::DATE AS d,
+         CASE WHEN client_ip BETWEEN 0 AND 4294967295 THEN client_ip END AS ip
+  FROM u)
+SELECT purchase_id, customer_id, code AS product_code, qty, amount, d AS purchase_date, ip AS client_ip,
+       list_filter([CASE WHEN client_ip IS NOT NULL AND ip IS NULL THEN 'client_ip' END,
+                    CASE WHEN product_code IS NOT NULL AND code IS NULL THEN 'product_code' END,
+                    CASE WHEN purchased_on IS NOT NULL AND d IS NULL THEN 'purchased_on' END,
+                    CASE WHEN qty_text IS NOT NULL AND qty IS NULL THEN 'qty_text' END], lambda x: x IS NOT NULL) AS bad_fields
+FROM t
+"""
+
+#: The exact numbers that the estimates are near.
+CUSTOMERS_PER_PERIOD_SQL = """
+WITH d AS (SELECT customer_id, coalesce(try_strptime(purchased_on, '%Y-%m-%d'), try_strptime(purchased_on, '%d/%m/%Y')) AS d FROM purchases)
+SELECT strftime(d, '%Y-%m') AS period, count(DISTINCT customer_id)::DOUBLE AS customers FROM d WHERE d IS NOT NULL GROUP BY 1
+UNION ALL
+SELECT year(d) || '-Q' || quarter(d), count(DISTINCT customer_id) FROM d WHERE d IS NOT NULL GROUP BY 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.parsing import short_year_date
 from tablewright.operators.cleaning import enforce_not_null, schema_drift, union_missing_columns
+from tablewright.operators.hierarchy import all_ancestors
 from tablewright.operators.ordering import rank_by, row_number_by, top_n_per_group
 from tablewright.sources import csv_lines
 from tablewright.tables import read_table, run_folder
@@ -135,6 +136,32 @@ def payslips_with_department(payslips: DataFrame, departments: DataFrame) -> Dat
     return payslips.join(d, "dept_id", "left").select(*payslips.columns, "dept_name")
 
 
+def manager_total_reports(staff: DataFrame) -> DataFrame:
+    """Direct and indirect reports of every manager and what they are paid together.
+
+    Each employee counts once under a manager, also where chains run in a circle; nobody reports to themselves.
+    """
+    people = unique_staff(staff).select("emp_id", "emp_name", "salary", "mgr_id")
+    managers = people.select(F.col("emp_id").alias("mgr_id"), F.col("emp_name").alias("mgr_name"))
+    links = people.select("emp_id", "mgr_id").join(managers.select("mgr_id"), "mgr_id", "left_semi")
+    direct = links.where("emp_id <> mgr_id").groupBy("mgr_id").agg(F.count(F.lit(1)).alias("direct_reports"))
+    reports = all_ancestors(links, "emp_id", "mgr_id").where("node <> ancestor")
+    paid = reports.join(people.select(F.col("emp_id").alias("node"), "salary"), "node")
+    totals = paid.groupBy(F.col("ancestor").alias("mgr_id")).agg(F.count(F.lit(1)).alias("all_reports"), F.sum("salary").alias("payroll"))
+    return totals.join(managers, "mgr_id").join(direct, "mgr_id", "left").select(
+        F.col("mgr_id").alias("emp_id"), F.col("mgr_name").alias("emp_name"), F.coalesce("direct_reports", F.lit(0)).cast("long").alias("direct_reports"),
+        "all_reports", "payroll",
+    )
+
+
+def roster_current_records(roster_lines: DataFrame) -> DataFrame:
+    """The whole good roster line with the latest joining date for each id, and how many good lines it has."""
+    good = csv_lines.read_drop_malformed(roster_lines).where(F.col("id").isNotNull())
+    record = F.struct("name", "join_date", "salary", "file_name", "line_no")
+    newest = F.max_by(record, F.struct("join_date", "file_name", "line_no"))  # a NULL date is less than any other
+    return good.groupBy("id").agg(newest.alias("_r"), F.count(F.lit(1)).alias("n_lines")).select("id", "_r.*", "n_lines")
+
+
 def staff_roster_union(staff: DataFrame, roster_lines: DataFrame) -> DataFrame:
     """Staff rows and good roster rows in one list; absent string columns are 'NA'."""
     roster = csv_lines.read_drop_malformed(roster_lines).select(
@@ -154,6 +181,7 @@ REQUIRED_STAFF_FIELDS = ["emp_id", "emp_name", "dept_name", "gender", "salary"]
 
 # Jobs over a folder of tables -------------------------------------------------------------
 
+
 def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staff")
 
@@ -217,6 +245,14 @@ def staff_not_null_validation_job(spark: SparkSession, data_dir: str) -> DataFra
     return violations
 
 
+def manager_total_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manager_total_reports(_staff(spark, data_dir))
+
+
+def roster_current_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster_current_records(read_table(spark, data_dir, "roster_lines"))
+
+
 def roster_csv_permissive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.read_permissive(read_table(spark, data_dir, "roster_lines"))
 
@@ -312,3 +348,12 @@ FROM (
   UNION ALL SELECT emp_id, emp_name, 'gender', 4 FROM staff WHERE gender IS NULL
   UNION ALL SELECT emp_id, emp_name, 'salary', 5 FROM staff WHERE salary IS NULL)
 """
+
+MANAGER_TOTAL_REPORTS_SQL = """
+WITH RECURSIVE u AS (SELECT DISTINCT emp_id, emp_name, salary, mgr_id FROM staff),
+l AS (SELECT a.emp_id, a.mgr_id FROM u a JOIN u b ON a.mgr_id = b.emp_id),
+t AS (SELECT emp_id, mgr_id FROM l UNION SELECT t.emp_id, l.mgr_id FROM t JOIN l ON t.mgr_id = l.emp_id)
+SELECT m.emp_id, m.emp_name, (SELECT count(*) FROM l WHERE l.mgr_id = m.emp_id AND l.emp_id <> l.mgr_id) AS direct_reports,
+       count(*) AS all_reports, sum(e.salary)::BIGINT AS payroll
+FROM t JOIN u m ON t.mgr_id = m.emp_id JOIN u e ON t.emp_id = e.emp_id WHERE t.emp_id <> t.mgr_id GROUP BY 1, 2
+"""

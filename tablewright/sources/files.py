@@ -163,6 +163,35 @@ def write_target_size(df: DataFrame, path: str, max_bytes: int, fmt: str = "parq
     return cap
 
 
+def sized_text_files(lines: DataFrame, path: str, max_bytes: int) -> None:
+    """Write the one text column as lines into files of at most ``max_bytes`` bytes.
+
+    Lines over half of that get a file of their own; the others are put together while less than half
+    is written, so a file is larger only if a single line is.
+    """
+    value = lines.columns[0]
+    sized = lines.select(value, (F.octet_length(value) + 1).alias("_size"), F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
+    large = F.col("_size") * 2 > max_bytes
+    before = Window.partitionBy("_part", large).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    block = F.when(large, F.col("_row")).otherwise(F.floor(F.coalesce(F.sum("_size").over(before), F.lit(0)) * 2 / max_bytes))
+    named = sized.select(value, F.concat_ws("-", "_part", large.cast("int"), block.cast("long")).alias("file"))
+    named.write.partitionBy("file").option("lineSep", "\n").text(path)
+
+
+def bucketed_table(df: DataFrame, key: str, label: str, buckets: int | None = None) -> DataFrame:
+    """Store ``df`` as a new table bucketed and sorted by ``key``, and return the stored table.
+
+    Joins and groupings by the key of tables with equally many buckets need no shuffle.  Each bucket is one
+    file; ``buckets`` defaults to the session's shuffle partitions, so set it by the size of the largest table.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = run_folder(spark, label)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def from_records(spark: SparkSession, data: list, schema: str | T.StructType | None = None) -> DataFrame:
     """A small driver-side list as a DataFrame (fixtures and lookups only)."""
     return spark.createDataFrame(data, schema)

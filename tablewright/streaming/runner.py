@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.tables import remove_folder
+
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SEVERAL_STATEFUL_STEPS = "spark.sql.streaming.statefulOperator.allowMultiple"
@@ -56,20 +58,31 @@ def _start(writer, available_now: bool, processing_time: str | None):
     return writer.start()
 
 
+#: Whole results that stay on disk: the newest, and the one before for those who are reading it.
+KEPT_RESULTS = 2
+
+
 def run_complete(stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
                  available_now: bool = True, processing_time: str | None = None, timeout: float | None = None,
-                 rocksdb: bool = False):
+                 rocksdb: bool = False, until_idle: bool = False):
     """Run an aggregating stream in complete mode; each micro-batch's whole result is
-    written to ``{out}/epoch={batch_id}`` (re-running a batch rewrites the same folder)."""
+    written to ``{out}/epoch={batch_id}`` (re-running a batch rewrites the same folder).
+
+    Of the results that this run wrote, only the last two are kept."""
+    written: list[str] = []
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
+        folder = f"{out}/epoch={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        written.append(folder)
+        if len(written) > KEPT_RESULTS:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     spark = stream.sparkSession
     with _shuffle_partitions(spark, state_partitions, rocksdb):
         writer = stream.writeStream.outputMode("complete").foreachBatch(emit).option("checkpointLocation", checkpoint)
         query = _start(writer, available_now, processing_time)
-    return _finish(query, timeout)
+    return _finish(query, timeout, until_idle)
 
 
 def run_update(stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
@@ -91,19 +104,25 @@ def run_update(stream: DataFrame, out: str, checkpoint: str, state_partitions: i
 
 
 def run_append(stream: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", options: dict | None = None,
-               available_now: bool = True, processing_time: str | None = None, timeout: float | None = None):
+               available_now: bool = True, processing_time: str | None = None, timeout: float | None = None,
+               state_partitions: int | None = None, until_idle: bool = False):
     """Append rows to a file sink; its commit log makes each row appear once across restarts."""
     writer = stream.writeStream.outputMode("append").format(fmt).option("path", out).option(
         "checkpointLocation", checkpoint
     )
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    query = _start(writer, available_now, processing_time)
-    return _finish(query, timeout)
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        query = _start(writer, available_now, processing_time)
+    return _finish(query, timeout, until_idle)
 
 
-def _finish(query, timeout: float | None):
-    if timeout is None:
+def _finish(query, timeout: float | None, until_idle: bool = False):
+    """Wait for the end, for ``timeout`` seconds, or until all that has landed is processed."""
+    if until_idle:
+        query.processAllAvailable()
+        query.stop()
+    elif timeout is None:
         query.awaitTermination()
     else:
         query.awaitTermination(timeout)

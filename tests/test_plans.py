@@ -5,15 +5,16 @@ import inspect
 import pytest
 
 from tablewright.operators.cleaning import exclude_keep_nulls
-from tablewright.plans import api, purchases, quotes, ratings, sales, staff, text, trade, web
+from tablewright.plans import api, orders, purchases, quotes, ratings, sales, staff, text, trade, web
 from tablewright.sources import csv_lines
 
-PLAN_MODULES = [purchases, ratings, staff, quotes, sales, text, trade, api, web]
+PLAN_MODULES = [purchases, ratings, staff, quotes, sales, text, trade, api, web, orders]
 # Jobs that write before returning (their plan is a read of what they wrote), page in a loop or, as
 # the fail-fast one does on these tables, raise.
 WRITING = {"ratings_kfold_split_job", "ratings_holdout_per_user_job", "ratings_export_capped_files_job",
            "roster_csv_quarantine_job", "staff_not_null_validation_job", "word_count_raw_job",
-           "rest_makes_ingest_job", "sessions_csv_exchange_job", "roster_csv_fail_fast_job"}
+           "rest_makes_ingest_job", "sessions_csv_exchange_job", "roster_csv_fail_fast_job",
+           "customer_order_documents_job", "purchases_typed_job"}
 
 
 def plan_text(df) -> str:
