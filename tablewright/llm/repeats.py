@@ -178,7 +178,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search(length: int):
-    """Repeated spans among segments that come sorted by anchor."""
+    """Repeated spans among segments that come sorted by anchor, text and start; copies of a row count once."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def search(held: list[tuple]) -> pa.RecordBatch:
@@ -197,6 +197,8 @@ def _search(length: int):
         held, total = [], 0
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "doc", "start", "bytes"))):
+                if held and row[:3] == held[-1][:3]:
+                    continue
                 if total >= AT_ONCE and row[0] != held[-1][0]:
                     yield search(held)
                     held, total = [], 0
@@ -242,7 +244,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     wanted = different.join(around, "anchor").groupBy("doc").agg(F.collect_list(F.struct("anchor", "many", "start", "size")).alias("wanted"))
     texts = docs.join(wanted.hint("shuffle_hash"), "doc").select("doc", "text", "wanted")
     cut = stored(texts.mapInArrow(_cut_out, "anchor long, many boolean, doc long, start long, bytes binary"), "segments")
-    few = cut.filter("not many").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(length), "doc long, start long, size long")
+    few = cut.filter("not many").repartition("anchor").sortWithinPartitions("anchor", "doc", "start").mapInArrow(_search(length), "doc long, start long, size long")
     strings = stored(cut.filter("many").mapInArrow(_strings(length), "string long, doc long, start long"), "segments")
     twice = strings.groupBy("string").count().filter("count > 1").select("string")
     many = strings.join(twice, "string").select("doc", "start", F.lit(length).cast("long").alias("size"))
@@ -279,7 +281,7 @@ def remove_repeats(df: DataFrame, length: int = 200, doc_id: str = "doc_id", tex
         raise ValueError(f"length must be {GRAM} or more")
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     docs = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
-    spans = repeated_spans(docs.select("doc", "text"), length).groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    spans = repeated_spans(docs.select("doc", "text"), length).groupBy("doc").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     joined = docs.join(spans.hint("shuffle_hash"), "doc", "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
