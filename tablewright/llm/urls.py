@@ -22,6 +22,8 @@ RULES = [
 ]
 PARTS = r"(?s)^(?:(?!://).)*+://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+#: Public suffixes of two labels, below which anyone can have a domain.
+SUFFIXES = ["ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk"]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -41,14 +43,18 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tu
     return fits, verdicts
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
-    """``a, b, n``: how often pages of host a link to host b, and one for each domain level between them."""
+def host_edges(pages: DataFrame, suffixes: list[str] = SUFFIXES) -> DataFrame:
+    """``a, b, n``: how often pages of host a link to host b, and one for each level up to its registered domain.
+
+    ``suffixes`` are the public suffixes of two labels; all others have one.
+    """
     links = pages.select(F.col("host").alias("a"), F.explode(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(LINK), F.lit(1))).alias("b"))
     links = links.select("a", F.translate("b", UPPER, LOWER).alias("b")).filter("a <> '' and b <> '' and a <> b").groupBy("a", "b").agg(F.count("*").alias("n"))
     links = stored(links, "links")
     hosts = pages.select("host").unionByName(links.select(F.col("b").alias("host"))).distinct()
     labels = F.split("host", r"\.")
-    levels = F.when(F.size(labels) > 2, F.sequence(F.lit(1), F.size(labels) - 2)).otherwise(F.array().cast("array<int>"))
+    above = F.size(labels) - F.when(F.substring_index("host", ".", -2).isin(suffixes), 2).otherwise(1) - 1
+    levels = F.when(above > 0, F.sequence(F.lit(1), above)).otherwise(F.array().cast("array<int>"))
     name = lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     up = hosts.select(F.explode(F.transform(levels, lambda i: F.struct(name(i).alias("a"), name(i + 1).alias("b"), F.lit(1).cast("long").alias("n")))).alias("e")).select("e.*").distinct()
     return links.unionByName(up).unionByName(up.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
@@ -85,6 +91,9 @@ def judge_pages(df: DataFrame, rules: list[tuple[str, str]], threshold: float =
     ruled = parts.select("*", rule.alias("rule"), verdict.alias("ruled"))
     kinds = F.when(F.col("ruled") == "allow", "trust").otherwise("distrust")
     seeds = ruled.filter("ruled is not null").groupBy(kinds.alias("kind"), "host").agg(F.count("*").cast("double").alias("weight"))
+    # Restart weights of each kind add up to one, so the kind with more pages doesn't drown the other.
+    whole = seeds.groupBy("kind").agg(F.sum("weight").alias("whole"))
+    seeds = seeds.join(whole, "kind").select("kind", "host", (F.col("weight") / F.col("whole")).alias("weight"))
     links = stored(host_edges(parts), "edges")
     edges = links.select(F.lit("trust").alias("kind"), "a", "b", "n").unionByName(links.select(F.lit("distrust").alias("kind"), F.col("b").alias("a"), F.col("a").alias("b"), "n"))
     ranks = spread(edges, seeds)
