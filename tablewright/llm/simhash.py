@@ -166,11 +166,14 @@ def drop_near_duplicates(df: DataFrame, distance: int = DISTANCE, shingle: int =
     Every row is judged by its own text, also where rows share an id or have none.  The rows are
     stored with a key first, so that the key of a row is the same whenever it is read.
     """
-    rows = stored(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    prints = stored(with_fingerprints(rows, shingle, doc_id, text, row="_row"), "fingerprints")
+    key = "row"
+    while key.lower() in map(str.lower, df.columns):
+        key += "_"
+    rows = stored(df.withColumn(key, F.monotonically_increasing_id()), "rows")
+    prints = stored(with_fingerprints(rows, shingle, doc_id, text, row=key), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    gone = _with_least(prints, order, distance).filter("row <> least.row").select(F.col("row").alias("_row"))
-    return rows.join(gone, "_row", "left_anti").drop("_row")
+    gone = _with_least(prints, order, distance).filter("row <> least.row").select(F.col("row").alias(key))
+    return rows.join(gone, key, "left_anti").select(*df.columns)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
