@@ -14,7 +14,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.expressions import let, regex_spans
+from tablewright.llm.expressions import let, regex_spans, running
 from tablewright.llm.inputs import documents
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -59,12 +59,31 @@ FORMS = [
     (2, 0.8, "under (?:the )?(?:terms of (?:the )?)?{} licen[sc]e"),
     (1, 0.6, "{} licen[sc]e"),
 ]
+#: Names that are ordinary words as well: "artistic license" alone may be a figure of speech.
+ORDINARY = {"artistic"}
+#: What license texts and notices say themselves: label, the word to look for first, and the words, in the order of the labels.
+NOTICES = [
+    ("agpl-3", "affero", "gnu affero general public license as published by the free software foundation (?:either )?version 3"),
+    ("apache-2", "compliance", "you may not use this file except in compliance with the license"),
+    ("boost-1", "organization", "free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("cc0", "waived", "waived all copyright and related or neighbou?ring rights"),
+    ("gpl-2", "gnu", "gnu general public license as published by the free software foundation (?:either )?version 2"),
+    ("gpl-3", "gnu", "gnu general public license as published by the free software foundation (?:either )?version 3"),
+    ("isc", "fee", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl-2.1", "lesser", "gnu lesser general public license as published by the free software foundation (?:either )?version 2 1"),
+    ("lgpl-3", "lesser", "gnu lesser general public license as published by the free software foundation (?:either )?version 3"),
+    ("mit", "obtaining", "free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mpl-2", "mozilla", "source code form is subject to the terms of the mozilla public license v(?:ersion)? 2"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "liable", "without any express or implied warranty in no event will the authors be held liable"),
+]
 #: Phrases that always count, whatever else is found: the phrase and its label.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 #: What may stand between two words.
 GAP = r"[\x00-/:-@\[-`{-\x7F]+"
 #: Only texts with one of these are looked at closely; every rule and phrase needs one of them.
-GATE = f"(?i)licen[sc]|cc{GAP}by|(?:{OFFERED}){GAP}under"
+GATE = f"(?i)licen[sc]|cc{GAP}by|(?:{OFFERED}){GAP}under|hereby{GAP}granted|redistribution{GAP}and|waived{GAP}all|free{GAP}of{GAP}charge|unencumbered|held{GAP}liable"
 
 RULE = "array<struct<priority:int,label:string,weight:double,keyword:string,pattern:string>>"
 FOUND = "array<struct<start:int,close:int,priority:int,label:string,weight:double>>"
@@ -77,7 +96,7 @@ def _keyword(name: str) -> str:
 
 def signature_rules() -> list[tuple[int, str, float, str, str]]:
     """Every rule: priority, label, weight, keyword and pattern, the most specific first."""
-    rules = []
+    rules = [(4, label, 1.0, keyword, words) for label, keyword, words in NOTICES]
     for (label, names, versions), (priority, weight, form) in product(FAMILIES, FORMS):
         for name in names:
             body = form.format(f"(?:{name})")
@@ -86,7 +105,8 @@ def signature_rules() -> list[tuple[int, str, float, str, str]]:
                 number = f" ?(?:version |v ?)?{version}(?: 0)?"
                 either = f"(?:{body}{number}|{form.format(f'(?:{name}){number}')})"
                 rules.append((priority, f"{label}-{version.replace(' ', '.')}", weight, keyword, either))
-            rules.append((priority, label, weight * 0.9, keyword, body))
+            if name not in ORDINARY or priority > 1:
+                rules.append((priority, label, weight * 0.9, keyword, body))
     return sorted(rules, key=lambda r: -r[0])
 
 
@@ -126,15 +146,12 @@ def _suppress(found: Column) -> Column:
     """
     order = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), (-s["close"]).alias("back"), (-s["priority"]).alias("rank"), s.alias("span"))))
 
-    def step(done: Column, entry: Column) -> Column:
-        span = entry["span"]
-        inside = F.get(done["reach"], span["priority"] - 1) >= span["close"]
-        reach = F.transform(done["reach"], lambda far, i: F.when(i < span["priority"], F.greatest(far, span["close"])).otherwise(far))
-        kept = F.when(inside, done["kept"]).otherwise(F.array_append(done["kept"], span)).cast(FOUND)
-        return F.struct(reach.alias("reach"), kept.alias("kept"))
+    def outermost(spans: Column) -> Column:
+        ends = lambda least: F.transform(spans, lambda s: F.when(s["priority"] >= least, s["close"]).otherwise(0))
+        reach = F.array(*[let(ends(p), lambda e: running(e, F.greatest, 0)) for p in range(1, 5)])
+        return let(reach, lambda far: F.filter(spans, lambda s, i: F.coalesce(F.get(far[s["priority"] - 1], i - 1), F.lit(0)) < s["close"]))
 
-    start = F.struct(F.array(*[F.lit(0)] * 3).alias("reach"), F.array().cast(FOUND).alias("kept"))
-    return F.aggregate(order, start, step, lambda done: done["kept"])
+    return let(order["span"], outermost)
 
 
 def _labels(labels: Column) -> Column:

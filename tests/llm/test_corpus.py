@@ -171,6 +171,45 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert urls.judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), urls.RULES).count() == 0
 
 
+def test_neighbours_under_a_public_suffix_are_strangers(spark):
+    pages = [
+        (1, "http://bad.com/de/", ""), (2, "http://shop.co.uk/", '<a href="http://bad.com/x">' * 3), (3, "http://church.co.uk/", ""),
+        (4, "http://news.shop.co.uk/", ""),
+    ]
+    got = urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), urls.RULES)
+    assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "block", 3: "allow", 4: "block"}
+
+
+def test_ranks_equal_a_plain_power_iteration(spark):
+    rng = np.random.default_rng(2)
+    size, stay = 12, 0.15
+    counts = rng.integers(0, 4, (size, size)) * (rng.random((size, size)) < 0.3)
+    counts[3] = 0  # links nowhere
+    seeds = np.zeros(size)
+    seeds[[0, 5]] = 0.75, 0.25
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    ranks = stay * seeds
+    for _ in range(20):
+        ranks = (1 - stay) * ranks @ shares + stay * seeds
+    edges = spark.createDataFrame([("t", str(a), str(b), int(counts[a, b])) for a, b in zip(*counts.nonzero())], "kind string, a string, b string, n long")
+    start = spark.createDataFrame([("t", str(i), float(w)) for i, w in enumerate(seeds) if w], "kind string, host string, weight double")
+    got = {int(r.host): r["rank"] for r in urls.spread(edges, start, 20, stay).collect()}
+    assert np.allclose([got.get(i, 0.0) for i in range(size)], ranks)
+
+
+def test_near_duplicates_keep_every_column(spark):
+    df = spark.createDataFrame([(1, "a b c", 7, "x"), (2, "a b c", 8, "y")], "doc_id long, text string, row int, ROW_ string")
+    assert simhash.drop_near_duplicates(df).collect() == [(1, "a b c", 7, "x")]
+
+
+def test_many_copies_of_one_row_are_cut_whole(spark):
+    row = (1, sentence(80, 400) + sentence(81, 40) * 2)
+    df = spark.createDataFrame([row] * 3000 + [(2, sentence(80, 60))], "doc_id long, text string").repartition(4)
+    got = repeats.remove_repeats(df).groupBy("doc_id", "n_bytes", "n_removed", "n_spans").count().collect()
+    copies = {r.doc_id: r for r in got}
+    assert len(got) == 2 and copies[1]["count"] == 3000 and copies[1].n_removed == copies[1].n_bytes == len(row[1].encode()) and copies[2].n_removed > 200
+
+
 def test_pipeline_runs_every_stage(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
