@@ -10,7 +10,7 @@ texts exactly, by their words.  A false mark costs a count, never a result.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,12 @@ SHARDS = 4
 #: Mining counts hashes of this many values; the bitmap has 16 MB, whatever the corpus.
 HASHES, PLACES = 1 << 40, 1 << 27
 #: Phrases that a task holds before it sends their counts.
-HELD = 1 << 22
+HELD = 1 << 21
 CHUNK = 1 << 21
 NGRAM_HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _chunks(texts: list[bytes]) -> Iterator[bytes]:
+def _chunks(texts: Iterable[bytes]) -> Iterator[bytes]:
     """All texts with their pieces parted by full stops, about CHUNK bytes at a time.
 
     A long text is cut where a piece ends, so no phrase is lost.
@@ -100,7 +100,7 @@ def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Phrases]
         langs = batch.column("lang")
         for lang in pc.unique(langs).to_pylist():
             texts = batch.column("text").filter(pc.equal(langs, lang)).cast(pa.binary())
-            for chunk in _chunks(texts.to_pylist()):
+            for chunk in _chunks(text.as_py() for text in texts):
                 yield lang, _Phrases(chunk, lang)
 
 
