@@ -161,6 +161,8 @@ def frequent_phrases(
     phrases stay inside these pieces, overlapping places count, and so does every copy of a text.
     A-Z count as a-z.  Null texts have no words; rows without a language have the language ``und``.
     """
+    if not 1 <= least <= 1_000_000:  # counts up to it share a 64-bit number with a hash
+        raise ValueError("least must be from 1 to 1,000,000")
     texts = df.select(
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
