@@ -107,7 +107,8 @@ def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Phrases]
 def _frequent_in_a_shard(texts: DataFrame, length: int, least: int, marks: Broadcast) -> Iterator[tuple[int, bytes]]:
     """Blocks of the bitmap for phrases of one length; the tasks that read the texts make up the shards.
 
-    Counts from ``least`` on are all the same here, so a hash, its shard and its count share one number.
+    Counts from ``least`` on are all the same here, so a hash and its count share one number.  Numbers with
+    equal upper halves travel together, as one row with a list of their lower 32 bits.
     """
     width = least.bit_length()
 
@@ -120,8 +121,10 @@ def _frequent_in_a_shard(texts: DataFrame, length: int, least: int, marks: Broad
             held.clear()
             hashes.sort()
             ends = np.flatnonzero(np.append(hashes[1:] != hashes[:-1], len(hashes) > 0))
-            n = np.minimum(np.diff(ends, prepend=-1), least)
-            return pa.record_batch([pa.array((hashes[ends] * SHARDS + shard << width) + n)], names=["mined"])
+            mined = (hashes[ends] << width) + np.minimum(np.diff(ends, prepend=-1), least)
+            upper, starts = np.unique(mined >> 32, return_index=True)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(mined)), pa.int32()), pa.array(mined.astype(np.int32)))
+            return pa.record_batch([pa.array(np.full(len(upper), shard, np.int32)), pa.array(upper, pa.int32()), lists], names=["shard", "upper", "mined"])
 
         for _, phrases in _chunked(batches):
             *_, (*_, hashes) = phrases.by_length(length, np.frombuffer(marks.value, np.uint8), length - 1)
@@ -131,11 +134,12 @@ def _frequent_in_a_shard(texts: DataFrame, length: int, least: int, marks: Broad
         if held:
             yield counted()
 
-    key, n = F.shiftright("mined", width), F.col("mined").bitwiseAND(F.lit((1 << width) - 1))
-    mined = texts.mapInArrow(mine, "mined long").repartition(F.shiftright("mined", width + SHARDS.bit_length() - 1))
-    in_shard = mined.groupBy(F.shiftright("mined", width + SHARDS.bit_length() - 1).alias("hash"), key.alias("key")).agg(F.sum(n).alias("n"))
-    frequent = in_shard.groupBy("hash").agg(F.max("n").alias("most"), F.sum("n").alias("n")).filter(f"most >= {-(-least // SHARDS)} and n >= {least}")
-    places = frequent.select((F.col("hash") % PLACES + 1).alias("place"))  # Spark counts them from 1
+    mined = texts.mapInArrow(mine, "shard int, upper int, mined array<int>").repartition("upper").select("shard", "upper", F.explode("mined").alias("mined"))
+    lower, n = F.shiftrightunsigned("mined", width).alias("lower"), F.col("mined").bitwiseAND(F.lit((1 << width) - 1))
+    in_shard = mined.groupBy("upper", lower, "shard").agg(F.sum(n).alias("n"))
+    frequent = in_shard.groupBy("upper", "lower").agg(F.max("n").alias("most"), F.sum("n").alias("n")).filter(f"most >= {-(-least // SHARDS)} and n >= {least}")
+    hashes = F.shiftleft(F.col("upper").cast("long"), 32 - width) + F.col("lower")
+    places = frequent.select((hashes % PLACES + 1).alias("place"))  # Spark counts them from 1
     blocks = places.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     return ((r.block - 1, r.bits) for r in blocks.collect())  # at most 4,096 blocks of 4 KB
 
