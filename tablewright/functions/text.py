@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -34,6 +35,11 @@ def upper_prefix(c: str | Column, n: int = 2) -> Column:
     return F.substring(F.upper(F.nullif(_c(c), F.lit(""))), 1, n)
 
 
+def without_accents(text: str) -> str:
+    """The text with accents and other marks taken off its letters; letters of their own, such as ø, stay."""
+    return unicodedata.normalize("NFC", "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn"))
+
+
 def raw_tokens(c: str | Column) -> Column:
     """Tokens between single spaces and line breaks; empty tokens are kept."""
     return F.split(_c(c), SPACE_OR_NEWLINE, -1)

@@ -38,20 +38,11 @@ def register_sql_udf(spark: SparkSession, name: str, fn: Callable, return_type:
     spark.udf.register(name, F.udf(fn, return_type, useArrow=True))
 
 
-def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str,
                    with_index: bool = False) -> DataFrame:
-    """Run ``fn`` once over each partition that has rows; ``with_index`` adds ``partition``.
-
-    A whole partition is in memory at once, so keep partitions small.
-    """
+    """Run ``fn`` once over each partition, which it gets batch by batch; ``with_index`` adds ``partition``."""
     src = df.withColumn("partition", F.spark_partition_id()) if with_index else df
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [pdf for pdf in batches if len(pdf)]
-        if held:
-            yield fn(pd.concat(held, ignore_index=True))
-
-    return src.mapInPandas(run, schema)
+    return src.mapInPandas(fn, schema)
 
 
 def flat_map(df: DataFrame, expr: Column, out: str = "value") -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.tables import read_table
+from tablewright.sources.files import EXACT_JSON, json_scan, write_target_size
+from tablewright.tables import read_table, run_folder
 
 MICROSECONDS = 1_000_000
 
@@ -44,6 +45,13 @@ def error_alerts_muted(events: DataFrame, mute_hours: int = 24) -> DataFrame:
     return alerts.select("user_id", F.timestamp_micros("alert_us").cast("timestamp_ntz").alias("alert_ts"), "event_id", "n_muted")
 
 
+def events_json_exchange_job(spark: SparkSession, data_dir: str, file_bytes: int = 128 << 20) -> DataFrame:
+    """Hand the events over as JSON Lines files of about ``file_bytes`` and load them back unchanged."""
+    events, out = read_table(spark, data_dir, "events"), run_folder(spark, "events-json")
+    write_target_size(events, out, file_bytes, "json", **EXACT_JSON)
+    return json_scan(spark, out, events.schema, **EXACT_JSON)
+
+
 def error_alerts_muted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_alerts_muted(read_table(spark, data_dir, "events", "event_id", "ts", "user_id", "event_type"))
 
@@ -59,3 +67,5 @@ SELECT user_id, a[1] AS alert_ts, a[2] AS event_id,
        (SELECT count(DISTINCT event_id) FROM e WHERE e.user_id = a.user_id AND (ts, event_id) > a.a AND ts < a.a[1] + INTERVAL 24 HOUR AND event_id <> a.a[2]) AS n_muted
 FROM a WHERE a IS NOT NULL
 """
+
+EVENTS_JSON_EXCHANGE_SQL = "SELECT * FROM events"

@@ -18,6 +18,7 @@ from tablewright.functions.parsing import (
     quantity_class,
     strict_int,
 )
+from tablewright.operators.analytics import period_change
 from tablewright.operators.cleaning import misfits
 from tablewright.operators.joins import floor_join, overlap_join, range_join
 from tablewright.operators.ordering import running_total
@@ -74,14 +75,8 @@ def rolling_monthly_average(purchases: DataFrame, n: int = 3) -> DataFrame:
 
 def monthly_period_change(purchases: DataFrame) -> DataFrame:
     """Monthly totals, the previous month row's total and ``(total - prev) * 100 / total``."""
-    w = Window.orderBy("year", "month")
-    m = monthly_totals(purchases).withColumn("prev_total", F.lag("total").over(w))
-    pct = F.when(
-        F.col("prev_total").isNotNull() & (F.col("total") != 0),
-        (F.col("total") - F.col("prev_total")).cast("double") * 100 / F.col("total").cast("double"),
-    )
-    return m.select(F.col("year").cast("int"), F.col("month").cast("int"), "total", "prev_total",
-                    pct.alias("pct_change"))
+    changes = period_change(monthly_totals(purchases), ["year", "month"])
+    return changes.select(F.col("year").cast("int"), F.col("month").cast("int"), "total", "prev_total", "pct_change")
 
 
 def customer_spend_totals(purchases: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import capitalize_words, prefix_before
 from tablewright.operators.joins import lookup_enrich
+from tablewright.operators.windows import first_value, partition_total
 from tablewright.tables import read_table
 
 PRICE_MEASURES = ["open", "high", "low", "close"]
@@ -69,6 +70,23 @@ def quote_moving_average(quotes: DataFrame, n: int = 5) -> DataFrame:
     return d.select("ticker", "trade_date", "close", F.avg("close").over(w).alias(f"avg_close_{n}"))
 
 
+def quote_year_to_date(quotes: DataFrame) -> DataFrame:
+    """Each close against the first of its year, and the day's share of the year's volume.
+
+    Days without a close are left out, and so are those without a date.
+    """
+    days = quotes.where("ticker IS NOT NULL AND trade_date IS NOT NULL AND close IS NOT NULL").groupBy("ticker", "trade_date").agg(
+        F.min("close").alias("close"), F.min("volume").alias("volume")
+    )
+    by = ["ticker", "year"]
+    opened = first_value(days.withColumn("year", F.substring("trade_date", 1, 4)), "close", by, ["trade_date"], out="first_close")
+    whole = partition_total(opened, F.sum("volume"), by, out="year_volume")
+    change = F.try_divide(F.col("close") - F.col("first_close"), F.col("first_close")) * 100
+    return whole.select(
+        "ticker", "trade_date", "close", "first_close", change.alias("pct_change"), F.try_divide("volume", "year_volume").alias("volume_share")
+    )
+
+
 def consecutive_runs(df: DataFrame, by: list[str], order: str, status: Column, status_name: str = "status") -> DataFrame:
     """Gaps and islands: one row per maximal run of equal status (NULL equals NULL).
 
@@ -118,6 +136,10 @@ def quote_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_file_audit(read_table(spark, data_dir, "quotes"))
 
 
+def quote_year_to_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quote_year_to_date(read_table(spark, data_dir, "quotes", "ticker", "trade_date", "close", "volume"))
+
+
 def quote_daily_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_daily_change(_quotes(spark, data_dir))
 
@@ -190,3 +212,14 @@ SELECT file_name, split_part(file_name, '_', 1) AS file_ticker, file_year, sum(n
        min(trade_date) AS first_date, max(trade_date) AS last_date
 FROM y GROUP BY file_name, file_year
 """
+
+QUOTE_YEAR_TO_DATE_SQL = """
+WITH days AS (
+  SELECT ticker, trade_date, min(close) AS close, min(volume) AS volume FROM quotes
+  WHERE ticker IS NOT NULL AND trade_date IS NOT NULL AND close IS NOT NULL GROUP BY ALL),
+years AS (
+  SELECT ticker, trade_date[:4] AS year, arg_min(close, trade_date) AS first_close, sum(volume) AS year_volume FROM days GROUP BY ALL)
+SELECT ticker, trade_date, close, first_close, (close - first_close) / nullif(first_close, 0) * 100 AS pct_change,
+       volume / nullif(year_volume, 0) AS volume_share
+FROM days JOIN years USING (ticker) WHERE trade_date[:4] = year
+"""

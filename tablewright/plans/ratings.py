@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.parsing import pack_long_int, unpack_long_int
+from tablewright.functions.text import without_accents
 from tablewright.operators.joins import frequent_key_values, hot_key_join
 from tablewright.operators.ordering import expand_folds as generic_expand_folds
 from tablewright.operators.ordering import expand_splits as generic_expand_splits
 from tablewright.operators.ordering import hash_fraction, holdout_assign, kfold_assign
+from tablewright.operators.udfs import null_safe, scalar_udf
 from tablewright.tables import read_table, run_folder, stored
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
@@ -311,6 +313,20 @@ def title_name_and_year(titles: DataFrame) -> DataFrame:
     )
 
 
+def title_search_names(titles: DataFrame) -> DataFrame:
+    """Titles whose names differ only in accents, case or spaces, under one plain name to search by.
+
+    Spark has no function that takes accents off a text, so that step runs in Python, once for each spelling.
+    A title of nothing but spaces has the empty name.
+    """
+    plain = scalar_udf(null_safe(without_accents, default=None), "string")
+    spellings = titles.groupBy("title").agg(F.count(F.lit(1)).alias("n"), F.min("item_id").alias("first_item_id"))
+    squeezed = F.trim(F.regexp_replace(F.lower(plain("title")), " +", " "))
+    return spellings.groupBy(squeezed.alias("search_name")).agg(
+        F.count(F.lit(1)).alias("n_spellings"), F.sum("n").alias("n_titles"), F.min("first_item_id").alias("first_item_id")
+    )
+
+
 def titles_by_genre(titles: DataFrame) -> DataFrame:
     """Titles per genre; each title counts once per distinct genre of its list."""
     g = titles.select("item_id", F.explode(F.array_distinct("genres")).alias("genre"))
@@ -415,6 +431,10 @@ def title_name_and_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_name_and_year(_titles(spark, data_dir))
 
 
+def title_search_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return title_search_names(read_table(spark, data_dir, "titles", "item_id", "title"))
+
+
 def titles_by_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles_by_genre(_titles(spark, data_dir))
 
@@ -544,3 +564,9 @@ SELECT genre, count(*) AS n_titles
 FROM (SELECT item_id, unnest(list_distinct(genres)) AS genre FROM titles)
 GROUP BY genre
 """
+
+TITLE_SEARCH_NAMES_SQL = """
+SELECT trim(regexp_replace(lower(strip_accents(title)), ' +', ' ', 'g')) AS search_name,
+       count(DISTINCT title) + max((title IS NULL)::INT) AS n_spellings, count(*) AS n_titles, min(item_id) AS first_item_id
+FROM titles GROUP BY 1
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.parsing import short_year_date
+from tablewright.functions.text import last_part, split_to_columns, upper_prefix
+from tablewright.operators.analytics import exceeds_parent
 from tablewright.operators.cleaning import enforce_not_null, schema_drift, union_missing_columns
 from tablewright.operators.hierarchy import all_ancestors
 from tablewright.operators.ordering import rank_by, row_number_by, top_n_per_group
@@ -45,19 +47,23 @@ def distinct_staff_rows(staff: DataFrame) -> DataFrame:
 
 
 def staff_earning_more_than_manager(staff: DataFrame) -> DataFrame:
-    """Employees paid strictly more than their manager (self-join on mgr_id)."""
-    s = unique_staff(staff)
-    # Derived from staff itself: adaptive execution broadcasts it at run time when the
-    # measured side is small, without a separate sizing pass.
-    mgr = s.select(F.col("emp_id").alias("mgr_id"), F.col("emp_name").alias("mgr_name"), F.col("salary").alias("mgr_salary"))
-    return (
-        s.where(F.col("mgr_id").isNotNull() & F.col("salary").isNotNull())
-        .join(mgr, "mgr_id")
-        .where(F.col("salary") > F.col("mgr_salary"))
-        .select("emp_id", "emp_name", "salary", "mgr_id", "mgr_name", "mgr_salary")
+    """Employees paid strictly more than their manager."""
+    above = exceeds_parent(unique_staff(staff), "emp_id", "mgr_id", "salary", name="emp_name")
+    return above.select(
+        "emp_id", "emp_name", "salary", "mgr_id", F.col("parent_emp_name").alias("mgr_name"), F.col("parent_salary").alias("mgr_salary")
     )
 
 
+def staff_directory(staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """Every employee of a known department with first and last name and a code such as ``SA-1042``.
+
+    The code starts with two letters of the department.  A name of one word is both first and last name.
+    """
+    s = with_department(unique_staff(staff), departments).withColumn("name", F.trim("emp_name"))
+    code = F.concat_ws("-", upper_prefix("dept_name"), "emp_id")
+    return s.select(code.alias("code"), "emp_id", *split_to_columns("name", " ", ["first_name"]), last_part("name", " ").alias("last_name"), "dept_name")
+
+
 def salaried_staff(staff: DataFrame, departments: DataFrame) -> DataFrame:
     return with_department(unique_staff(staff), departments).where(F.col("salary").isNotNull())
 
@@ -202,6 +208,10 @@ def staff_earning_more_than_manager_job(spark: SparkSession, data_dir: str) -> D
     return staff_earning_more_than_manager(_staff(spark, data_dir))
 
 
+def staff_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff_directory(_staff(spark, data_dir), _departments(spark, data_dir))
+
+
 def top_paid_per_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_paid_per_department(_staff(spark, data_dir), _departments(spark, data_dir))
 
@@ -357,3 +367,9 @@ SELECT m.emp_id, m.emp_name, (SELECT count(*) FROM l WHERE l.mgr_id = m.emp_id A
        count(*) AS all_reports, sum(e.salary)::BIGINT AS payroll
 FROM t JOIN u m ON t.mgr_id = m.emp_id JOIN u e ON t.emp_id = e.emp_id WHERE t.emp_id <> t.mgr_id GROUP BY 1, 2
 """
+
+STAFF_DIRECTORY_SQL = """
+SELECT concat_ws('-', upper(d.dept_name[:2]), s.emp_id) AS code, s.emp_id, split_part(trim(s.emp_name), ' ', 1) AS first_name,
+       split_part(trim(s.emp_name), ' ', -1) AS last_name, d.dept_name
+FROM (SELECT DISTINCT * FROM staff) s JOIN departments d ON lower(trim(s.dept_name)) = lower(trim(d.dept_name))
+"""

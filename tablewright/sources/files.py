@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.tables import folder_bytes, folder_files, local_path, run_folder
+from tablewright.tables import folder_bytes, folder_files, local_path, remove_folder, run_folder
 
 
 def csv_scan(spark: SparkSession, path: str, schema: str | T.StructType | None = None, header: bool = True,
@@ -43,9 +43,9 @@ def csv_read_mode(spark: SparkSession, path: str, schema: str | T.StructType, mo
     return r.csv(path)
 
 
-def json_scan(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
+def json_scan(spark: SparkSession, path: str, schema: str | T.StructType | None = None, **options: str) -> DataFrame:
     """JSON Lines read (one object per line)."""
-    r = spark.read
+    r = spark.read.options(**options)
     if schema is not None:
         r = r.schema(schema)
     return r.json(path)
@@ -113,6 +113,12 @@ def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "errorif
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+#: JSON options that keep microseconds and stop at a line that does not fit, instead of losing either.
+EXACT_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST",
+}
+
+
 # CSV options under which every text survives: quotes are doubled, backslashes are plain, and
 # quoted line breaks and outer spaces stay.
 EXACT_CSV = {
@@ -142,12 +148,12 @@ def text_sink(df: DataFrame, path: str, cols: list[str | Column], sep: str = " "
     df.select(line.alias("value")).write.option("lineSep", "\n").text(path)
 
 
-def write_max_records(df: DataFrame, path: str, n: int, fmt: str = "parquet") -> None:
+def write_max_records(df: DataFrame, path: str, n: int, fmt: str = "parquet", **options: str) -> None:
     """Write with at most ``n`` rows in any output file."""
-    df.write.option("maxRecordsPerFile", n).format(fmt).save(path)
+    df.write.options(**options).option("maxRecordsPerFile", n).format(fmt).save(path)
 
 
-def write_target_size(df: DataFrame, path: str, max_bytes: int, fmt: str = "parquet") -> int:
+def write_target_size(df: DataFrame, path: str, max_bytes: int, fmt: str = "parquet", **options: str) -> int:
     """Aim at files of about ``max_bytes`` by the mean encoded width of all rows.
 
     The rows are written once to a scratch folder to measure them and again with a cap on
@@ -155,11 +161,12 @@ def write_target_size(df: DataFrame, path: str, max_bytes: int, fmt: str = "parq
     """
     spark = df.sparkSession
     whole = run_folder(spark, "width")
-    df.write.format(fmt).save(whole)
-    rows = spark.read.schema(df.schema).format(fmt).load(whole)
+    df.write.options(**options).format(fmt).save(whole)
+    rows = spark.read.options(**options).schema(df.schema).format(fmt).load(whole)
     width = folder_bytes(spark, whole) / max(rows.count(), 1)
     cap = max(1, int(max_bytes / max(width, 1)))
-    write_max_records(rows, path, cap, fmt)
+    write_max_records(rows, path, cap, fmt, **options)
+    remove_folder(spark, whole)
     return cap
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -176,7 +177,11 @@ def test_udfs_null_safe_and_partitions(spark):
     df = spark.createDataFrame([("ab",), (None,)], "s string")
     up = U.scalar_udf(U.null_safe(lambda s: s.upper(), ""), "string")
     assert sorted(r.u for r in df.select(up("s").alias("u")).collect()) == ["", "AB"]
-    sums = U.map_partitions(spark.range(0, 50_000, 1, 2), lambda p: p.agg({"id": "sum"}).to_frame().T, "id long").collect()
+
+    def total(batches):
+        yield pd.DataFrame({"id": [sum(int(b["id"].sum()) for b in batches)]})
+
+    sums = U.map_partitions(spark.range(0, 50_000, 1, 2), total, "id long").collect()
     assert len(sums) == 2 and sum(r.id for r in sums) == sum(range(50_000))
 
 

@@ -9,7 +9,7 @@ import pytest
 from tablewright.operators.hierarchy import all_ancestors
 from tablewright.operators.joins import asof_join
 from tablewright.operators.selection import group_quantiles
-from tablewright.plans import events, orders, purchases, staff, web
+from tablewright.plans import events, orders, purchases, quotes, ratings, staff, web
 from tablewright.sources import csv_lines
 from tablewright.sources.files import sized_text_files
 from tablewright.tables import run_folder
@@ -24,7 +24,11 @@ CASES = [
     (web.purchases_last_session_job, web.PURCHASES_LAST_SESSION_SQL),
     (web.page_url_parts_job, web.PAGE_URL_PARTS_SQL),
     (events.error_alerts_muted_job, events.ERROR_ALERTS_MUTED_SQL),
+    (events.events_json_exchange_job, events.EVENTS_JSON_EXCHANGE_SQL),
+    (quotes.quote_year_to_date_job, quotes.QUOTE_YEAR_TO_DATE_SQL),
+    (ratings.title_search_names_job, ratings.TITLE_SEARCH_NAMES_SQL),
     (staff.manager_total_reports_job, staff.MANAGER_TOTAL_REPORTS_SQL),
+    (staff.staff_directory_job, staff.STAFF_DIRECTORY_SQL),
 ]
 
 
@@ -121,3 +125,16 @@ def test_quantiles_of_odd_values(spark):
                           {"least": 0.0, "low": 0.01, "half": 0.5, "most": 1.0}).collect()
     ordered = sorted(values)
     assert sorted(got, key=str) == sorted([(None, 100, ordered[0], ordered[0], ordered[49], ordered[99]), ("b", 1, 1.0, 1.0, 1.0, 1.0)], key=str)
+
+
+def test_search_names_join_spellings(spark):
+    titles = spark.createDataFrame(
+        [(3, "Élan  Vital "), (1, "elan vital"), (2, "ELAN VITAL"), (4, "elan vital"), (5, "Søren"), (6, "  "), (7, None)], "item_id long, title string"
+    )
+    found = {tuple(r) for r in ratings.title_search_names(titles).collect()}
+    assert found == {("elan vital", 3, 4, 1), ("søren", 1, 1, 5), ("", 1, 1, 6), (None, 1, 1, 7)}
+
+
+def test_exchanged_events_come_in_files_of_limited_size(spark, sf001):
+    back = events.events_json_exchange_job(spark, sf001, file_bytes=20_000)
+    assert len(back.inputFiles()) > 1 and back.count() == spark.read.parquet(f"{sf001}/events.parquet").count()
