@@ -25,8 +25,10 @@ from tablewright.tables import read_table, run_folder
 #: Letters A-Z become a-z; everything else below 128 but digits and a-z parts words.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-#: Item words in one automaton; more items fill further ones, so a worker's memory stays bounded.
-WORDS_AT_ONCE = 500_000
+#: Item words in one automaton, about 150 MB; more items fill further ones, so a worker's memory stays bounded.
+WORDS_AT_ONCE = 200_000
+#: Bytes of documents that a task holds to scan them with several automata in turn.
+BLOCK = 64 << 20
 
 
 class ItemAutomaton:
@@ -164,7 +166,7 @@ def _automata(items: DataFrame, window: int, item_id: str, text: str) -> list[st
 
 def _unpacked(file: str) -> ItemAutomaton | None:
     """The automaton in a file; that of a task without items has none."""
-    store, path = FileSystem.from_uri(file)
+    store, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))  # Spark's names for the same storage
     packed = pq.read_table(path, filesystem=store).column("automaton").to_pylist()
     return pickle.loads(zlib.decompress(packed[0])) if packed else None
 
@@ -175,6 +177,18 @@ class _Scanner:
     def __init__(self, automata: list[str]):
         self.automata, self.at, self.held = automata, -1, None
 
+    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The batches; with several automata put together to BLOCK bytes, as each block loads all of them."""
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= BLOCK or len(self.automata) < 2:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
     def scan(self, texts: pa.Array) -> list[tuple[int, list[tuple[int, int]], set[str]]]:
         """For each text: how many words it has, the runs of hit words, and the items found."""
         words = [t.translate(FOLD).split() for t in pc.fill_null(texts, "").cast(pa.binary()).to_pylist()]
@@ -216,7 +230,7 @@ def contamination_report(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _Scanner(automata)
-        for batch in batches:
+        for batch in scanner.blocks(batches):
             rows = []
             for (n, runs, names), doc in zip(scanner.scan(batch.column("text")), batch.column("doc_id").to_pylist()):
                 names, hit = sorted(names), sum(b - a for a, b in runs)
@@ -242,7 +256,7 @@ def remove_items(
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _Scanner(automata)
-        for batch in batches:
+        for batch in scanner.blocks(batches):
             texts, keep = batch.column(at).to_pylist(), []
             for i, (n, runs, _) in enumerate(scanner.scan(batch.column(at))):
                 keep.append(sum(b - a for a, b in runs) <= max_share * n)
