@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.streaming import runner
+from tablewright.streaming import runner, sources
 
 
 def _land(spark, folder, rows, name):
@@ -33,3 +33,16 @@ def test_restart_adds_no_duplicates(spark, tmp_path, rocksdb):
     run()
     got = {r.k: (r.total, r.n) for r in runner.latest_complete(spark, out).collect()}
     assert got == {"a": (10, 3), "b": (7, 2), None: (4, 1)}
+
+
+def test_quote_lines_know_their_file_in_bundles_and_alone(spark, tmp_path):
+    # Two quote files made up for the test, one of them in a bundle.
+    landing, header = tmp_path / "quotes", "ticker,trade_date,open,high,low,close,volume"
+    landing.mkdir()
+    (landing / "AB_2020.csv").write_text(f"{header}\nAB,2020-01-02,1,2,1,2,5\n")
+    (landing / "bundle.csv").write_text(f"{header},source_file,arrived_us\nCD,2020-01-02,1,3,1,2,5,CD_2020.csv,1000001\n")
+    os.utime(landing / "AB_2020.csv", (7, 7))
+    out = str(tmp_path / "out")
+    runner.run_append(sources.quote_files(spark, str(landing)), out, str(tmp_path / "ckpt"))
+    got = {(r.file_name, r.high, r.us) for r in spark.read.parquet(out).selectExpr("file_name", "high", "unix_micros(landed_at) AS us").collect()}
+    assert got == {("AB_2020.csv", 2.0, 7_000_000), ("CD_2020.csv", 3.0, 1_000_001)}
