@@ -1,7 +1,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.operators import ordering
 from tablewright.plans import ratings as r
 from tests.oracle import assert_matches
 
@@ -82,3 +84,13 @@ def test_predictions_beat_the_mean_of_the_other_folds(spark, request, folder):
         mean = p.rating[p.fold != fold].mean()
         rmse = ((rows.prediction - rows.rating) ** 2).mean() ** 0.5
         assert rmse <= 0.95 * ((mean - rows.rating) ** 2).mean() ** 0.5
+
+
+def test_one_task_gets_no_more_rows_of_larger_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    # Ratings made up for the test.
+    rows = spark.range(3000).selectExpr("id % 70 AS user_id", "id % 11 AS item_id", "int(id % 5) + 1 AS rating", "id AS rated_at")
+    r.write_split_sets(r.kfold_test_folds(rows), r.expand_folds, ["fold", "role"], str(tmp_path / "sets"), 3000)
+    back = spark.read.parquet(str(tmp_path / "sets")).where("fold = 1").groupBy(F.input_file_name().alias("f")).count()
+    per_task = back.groupBy(F.regexp_extract("f", r"part-(\d+)", 1)).agg(F.sum("count").alias("n"))
+    assert per_task.agg(F.sum("n"), F.max("n") < 400).first() == (3000, True)
