@@ -159,23 +159,27 @@ def cross_validated_predictions(ratings: DataFrame, k: int = 5, title_weight: fl
     rows = stored(kfold_test_folds(ratings.where(F.col("rating").isNotNull()), k), "rating-folds")
     others = F.explode(F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col("_test_fold"))).alias("fold")
     title_sums = rows.groupBy("_test_fold", "item_id").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-    sums = title_sums.select(others, "item_id", "s", "n").groupBy("fold", "item_id").agg(
+    sums = stored(title_sums.select(others, "item_id", "s", "n").groupBy("fold", "item_id").agg(
         F.sum("s").alias("s"), F.sum("n").alias("n")
-    )
-    means = sums.groupBy("fold").agg((F.sum("s") / F.sum("n")).alias("mean"))
-    title_bias = stored(sums.join(F.broadcast(means), "fold").select(
-        "fold", "item_id", ((F.col("s") - F.col("n") * F.col("mean")) / (F.col("n") + title_weight)).alias("title_bias"),
-    ), "title-deviations")
-    rest = rows.select(others, "user_id", "item_id", "rating").join(title_bias, ["fold", "item_id"])
-    user_bias = rest.join(F.broadcast(means), "fold").groupBy("fold", "user_id").agg(
-        (F.sum(F.col("rating") - F.col("mean") - F.col("title_bias")) / (F.count(F.lit(1)) + user_weight)).alias("user_bias")
-    )
-    known = rows.withColumnRenamed("_test_fold", "fold").join(F.broadcast(means), "fold", "left")
-    known = known.join(title_bias, ["fold", "item_id"], "left").join(user_bias, ["fold", "user_id"], "left")
-    zero = F.lit(0.0)
+    ), "title-sums")
+    means = {r.fold: r.mean for r in sums.groupBy("fold").agg((F.sum("s") / F.sum("n")).alias("mean")).collect()}
     # A single rating has no other fold to learn from: the middle of the scale stands in for the mean.
-    score = F.coalesce("mean", F.lit(3.0)) + F.coalesce("title_bias", zero) + F.coalesce("user_bias", zero)
-    return known.select("fold", *RATING_COLUMNS, F.greatest(F.lit(1.0), F.least(F.lit(5.0), score)).alias("prediction"))
+    mean = F.array(*[F.lit(means.get(f, 3.0)) for f in range(1, k + 1)])
+    bias = (F.col("s") - F.col("n") * F.get(mean, F.col("fold") - 1)) / (F.col("n") + title_weight)
+    titles = sums.groupBy("item_id").agg(F.map_from_entries(F.collect_list(F.struct("fold", bias))).alias("title_bias"))
+    # One row for each title and user, with a deviation for each fold, so that no rating is copied for the joins.
+    known = stored(hot_key_join(rows, titles, "item_id", how="left"), "ratings-with-titles")
+
+    def deviation(fold: int) -> Column:
+        rest = F.when(F.col("_test_fold") != fold, F.col("rating") - means.get(fold, 3.0) - F.try_element_at("title_bias", F.lit(fold)))
+        return F.try_divide(F.sum(rest), F.count(rest) + F.lit(user_weight))
+
+    users = known.groupBy("user_id").agg(F.array(*[deviation(f) for f in range(1, k + 1)]).alias("user_bias"))
+    own, zero = F.col("_test_fold"), F.lit(0.0)
+    score = F.get(mean, own - 1) + F.coalesce(F.try_element_at("title_bias", own), zero) + F.coalesce(F.get("user_bias", own - 1), zero)
+    return known.join(users, "user_id", "left").select(
+        own.alias("fold"), *RATING_COLUMNS, F.greatest(F.lit(1.0), F.least(F.lit(5.0), score)).alias("prediction")
+    )
 
 
 def title_rating_summary(ratings: DataFrame, titles: DataFrame) -> DataFrame:
