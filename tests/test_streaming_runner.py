@@ -46,3 +46,15 @@ def test_quote_lines_know_their_file_in_bundles_and_alone(spark, tmp_path):
     runner.run_append(sources.quote_files(spark, str(landing)), out, str(tmp_path / "ckpt"))
     got = {(r.file_name, r.high, r.us) for r in spark.read.parquet(out).selectExpr("file_name", "high", "unix_micros(landed_at) AS us").collect()}
     assert got == {("AB_2020.csv", 2.0, 7_000_000), ("CD_2020.csv", 3.0, 1_000_001)}
+
+
+def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "in"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        counts = spark.readStream.schema("id long").parquet(str(tmp_path / "in")).groupBy("id").count()
+        runner.run_update(counts, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([f for f in os.listdir(tmp_path / "ckpt" / "state" / "0") if f.isdigit()]) == spark.sparkContext.defaultParallelism
