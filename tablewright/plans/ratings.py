@@ -46,37 +46,53 @@ def effective_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _user_salted(eff: DataFrame, max_items_per_task: int) -> DataFrame:
-    """Effective ratings with ``_k``: how many tasks share each user's pairs.
+#: Pairs of titles that one task sums up.
+TASK_PAIRS = 2_000_000
 
-    A user has one row for each title at most, and the rows are only counted.
+
+def titles_by_user(ratings: DataFrame, max_items_per_task: int = 2000) -> DataFrame:
+    """Each user's titles in ascending order and their effective scores, as two arrays.
+
+    A user with more than ``max_items_per_task`` titles has several equal rows in different tasks; row
+    ``share`` of ``shares`` stands for the pairs whose first title is at ``share``, ``share + shares`` and so on.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
-    return eff.withColumn("_k", F.greatest(F.lit(1), F.ceil(n / F.lit(max_items_per_task))).cast("long"))
+    tasks = pieces_for(ratings, ratings.count())
+    known = ratings.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    scores = F.sort_array(F.collect_list(F.struct("item_id", "rating"))).alias("s")
+    lists = effective_ratings(known.repartition(tasks, "user_id")).groupBy("user_id").agg(scores).where(F.size("s") > 1)
+    shares = F.least(F.ceil(F.size("s") / F.lit(max_items_per_task)), F.size("s") - 1).cast("int")
+    return lists.select(
+        "user_id", F.col("s.item_id").alias("items"), F.col("s.rating").alias("scores"), shares.alias("shares"),
+        F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
+    ).repartition(tasks, "user_id", "share")
+
+
+def _first_titles(lists: DataFrame) -> DataFrame:
+    """A row for each first title ``item_a`` of a user's pairs, with its place ``i`` in the user's list."""
+    last = F.greatest("share", F.size("items") - 2)
+    return lists.withColumn("i", F.explode(F.sequence("share", last, "shares"))).withColumn("item_a", F.get("items", F.col("i")))
+
+
+def _with_later_titles(firsts: DataFrame) -> DataFrame:
+    """Replaces the lists by the part after ``item_a``: one row holds all pairs of a user and a first title."""
+    later = [F.slice(c, F.col("i") + 2, F.size(c)).alias(c) for c in ("items", "scores")]
+    return firsts.select("user_id", "item_a", F.get("scores", F.col("i")).alias("rating_a"), *later)
+
+
+def _pairs(later: DataFrame) -> DataFrame:
+    kept = [c for c in later.columns if c not in ("items", "scores")]
+    return later.select(*kept, "scores", F.posexplode("items").alias("_i", "item_b")).select(
+        *kept, "item_b", F.get("scores", F.col("_i")).alias("rating_b")
+    )
 
 
 def co_rated_pairs(ratings: DataFrame, max_items_per_task: int = 2000) -> DataFrame:
     """Every pair of titles ``item_a < item_b`` rated by the same user, with both scores.
 
-    A user with ``n`` titles gives ``n * (n - 1) / 2`` rows, so the self-join is salted:
-    a user's ``item_a`` rows are split into ``k = ceil(n / max_items_per_task)`` hash
-    buckets and the ``item_b`` rows are copied to each bucket.  Light users keep ``k = 1``;
-    a very active user's pairs are produced by ``k`` tasks instead of one.
+    A user with ``n`` titles gives ``n * (n - 1) / 2`` rows; a very active user's pairs are produced by
+    ``ceil(n / max_items_per_task)`` tasks instead of one.
     """
-    s = _user_salted(effective_ratings(ratings), max_items_per_task)
-    a = s.select(
-        "user_id",
-        F.pmod(F.xxhash64("item_id"), F.col("_k")).alias("_salt"),
-        F.col("item_id").alias("item_a"),
-        F.col("rating").alias("rating_a"),
-    )
-    b = s.select(
-        "user_id",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_k") - 1)).alias("_salt"),
-        F.col("item_id").alias("item_b"),
-        F.col("rating").alias("rating_b"),
-    )
-    pairs = a.join(b, ["user_id", "_salt"]).where(F.col("item_a") < F.col("item_b"))
+    pairs = _pairs(_with_later_titles(_first_titles(titles_by_user(ratings, max_items_per_task))))
     return pairs.select("user_id", "item_a", "item_b", "rating_a", "rating_b")
 
 
@@ -86,19 +102,31 @@ def cosine(sum_xy: Column, sum_xx: Column, sum_yy: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(sum_xy.cast("double") / den)
 
 
-def title_pair_similarity(ratings: DataFrame, max_items_per_task: int = 2000) -> DataFrame:
-    """Cosine similarity over co-raters and their count, for every co-rated title pair.
-
-    The per-pair sums are combined map-side, so a popular pair never gathers its raters
-    in one task.
-    """
-    p = co_rated_pairs(ratings, max_items_per_task)
+def _pair_sums(pairs: DataFrame) -> DataFrame:
     xa, xb = F.col("rating_a").cast("long"), F.col("rating_b").cast("long")
-    agg = p.groupBy("item_a", "item_b").agg(
+    return pairs.groupBy("item_a", "item_b").agg(
         F.sum(xa * xb).alias("sxy"), F.sum(xa * xa).alias("sxx"), F.sum(xb * xb).alias("syy"),
         F.count(F.lit(1)).alias("co_raters"),
     )
-    return agg.select("item_a", "item_b", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "co_raters")
+
+
+def title_pair_similarity(ratings: DataFrame, max_items_per_task: int = 2000, max_pairs_per_task: int = TASK_PAIRS) -> DataFrame:
+    """Cosine similarity over co-raters and their count, for every co-rated title pair.
+
+    Pairs travel as lists, one for each user and first title, to the task that sums up all pairs of that
+    title.  Titles with more than ``max_pairs_per_task`` pairs are in many lists with the same others, so
+    their sums are combined before they travel, and no task gathers them.
+    """
+    lists = stored(titles_by_user(ratings, max_items_per_task), "titles-by-user")
+    firsts = _first_titles(lists)
+    load = stored(firsts.groupBy("item_a").agg(F.sum(F.size("items") - F.col("i") - 1).alias("n")), "pairs-by-title")
+    total = load.agg(F.sum("n")).first()[0] or 0
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, -(-total // max_pairs_per_task))
+    popular = F.broadcast(load.where(F.col("n") > max_pairs_per_task).select("item_a"))  # fewer than tasks
+    rare = _with_later_titles(firsts.join(popular, "item_a", "left_anti")).drop("user_id").repartition(tasks, "item_a")
+    common = _with_later_titles(firsts.join(popular, "item_a", "left_semi")).drop("user_id")
+    sums = _pair_sums(_pairs(rare)).unionAll(_pair_sums(_pairs(common)))
+    return sums.select("item_a", "item_b", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "co_raters")
 
 
 def similar_titles(ratings: DataFrame, titles: DataFrame, target: int = 50, min_score: float = 0.97,

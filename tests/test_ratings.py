@@ -1,4 +1,5 @@
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,22 @@ def test_matches_sql(spark, request, folder, job, sql):
     assert_matches(job(spark, data_dir), data_dir, sql)
 
 
+def test_pairs_of_rare_and_popular_titles(spark, sf01):
+    """Pairs of a rare title are shuffled in lists, those of a popular one after they are combined."""
+    got = r.title_pair_similarity(r._ratings(spark, sf01), max_items_per_task=20, max_pairs_per_task=20_000)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(item_a#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+    assert_matches(got, sf01, r.TITLE_PAIR_SIMILARITY_SQL)
+
+
+def test_active_users_are_split(spark):
+    """Ratings made up for the test: one user with 30 titles, one with 2, one with 1."""
+    rows = [(1, i, 1 + i % 5, i) for i in range(30)] + [(2, 4, 5, 1), (2, 9, 3, 1), (3, 4, 1, 1)]
+    pairs = r.co_rated_pairs(spark.createDataFrame(rows, "user_id long, item_id long, rating int, rated_at long"), 1)
+    want = [(1, a, b, 1 + a % 5, 1 + b % 5) for a in range(30) for b in range(a + 1, 30)] + [(2, 4, 9, 5, 3)]
+    assert sorted(map(tuple, pairs.collect())) == want
+
+
 def test_similar_titles_with_lower_threshold(spark, sf01):
     got = r.similar_titles(r._ratings(spark, sf01), r._titles(spark, sf01), min_score=0.5, min_count=5)
     rows = got.collect()
