@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.parsing import money
+from tablewright.operators.ordering import pieces_for
 from tablewright.operators.selection import group_quantiles
 from tablewright.sources.files import bucketed_table, sized_text_files
 from tablewright.tables import read_table, run_folder
@@ -58,14 +59,20 @@ def line_price_quantiles(lines: DataFrame, parts: DataFrame) -> DataFrame:
     return group_quantiles(typed, "p_type", "l_extendedprice", {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}, "n_lines")
 
 
+def document_tasks(orders: DataFrame, lines: DataFrame) -> int:
+    """Tasks for nested orders: their number follows that of the rows, so a task sorts equally many in any table."""
+    return pieces_for(lines, orders.count() + lines.count())
+
+
 def order_documents(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One nested row per customer: its orders by key, each with its sorted lines; both may be empty lists."""
+    tasks = document_tasks(orders, lines)
     line = F.struct("l_linenumber", "l_partkey", "l_quantity", "l_extendedprice")
-    per_order = lines.groupBy("l_orderkey").agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    per_order = lines.repartition(tasks, "l_orderkey").groupBy("l_orderkey").agg(F.sort_array(F.collect_list(line)).alias("lines"))
     joined = orders.where(F.col("o_custkey").isNotNull()).join(per_order, F.col("o_orderkey") == F.col("l_orderkey"), "left")
     some_lines = F.coalesce("lines", F.array().cast(per_order.schema["lines"].dataType)).alias("lines")
     order = F.struct("o_orderkey", "o_orderdate", "o_orderstatus", "o_totalprice", some_lines)
-    per_customer = joined.groupBy("o_custkey").agg(F.sort_array(F.collect_list(order)).alias("orders"))
+    per_customer = joined.repartition(tasks, "o_custkey").groupBy("o_custkey").agg(F.sort_array(F.collect_list(order)).alias("orders"))
     listed = F.coalesce("orders", F.array().cast(per_customer.schema["orders"].dataType)).alias("orders")
     return customers.join(per_customer, F.col("c_custkey") == F.col("o_custkey"), "left").select("c_custkey", "c_name", listed)
 
@@ -98,13 +105,12 @@ def line_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_documents_job(spark: SparkSession, data_dir: str, max_bytes: int = 3_000_000) -> DataFrame:
     """Writes the documents as JSON lines in files of limited size and reads them back."""
-    documents = order_documents(
-        read_table(spark, data_dir, "customer", "c_custkey", "c_name"),
-        read_table(spark, data_dir, "orders", "o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus", "o_totalprice"),
-        read_table(spark, data_dir, "lineitem", "l_orderkey", "l_linenumber", "l_partkey", "l_quantity", "l_extendedprice"),
-    )
+    orders = read_table(spark, data_dir, "orders", "o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus", "o_totalprice")
+    lines = read_table(spark, data_dir, "lineitem", "l_orderkey", "l_linenumber", "l_partkey", "l_quantity", "l_extendedprice")
+    documents = order_documents(read_table(spark, data_dir, "customer", "c_custkey", "c_name"), orders, lines)
     out = run_folder(spark, "order-documents")
-    sized_text_files(documents.select(F.to_json(F.struct("*"), DOCUMENT_OPTIONS).alias("value")), out, max_bytes)
+    texts = documents.select(F.to_json(F.struct("*"), DOCUMENT_OPTIONS).alias("value"))
+    sized_text_files(texts, out, max_bytes, document_tasks(orders, lines))
     loaded = spark.read.schema(documents.schema).options(**DOCUMENT_OPTIONS, mode="FAILFAST").json(out)
     return loaded.select(*documents.columns)
 

@@ -170,14 +170,17 @@ def write_target_size(df: DataFrame, path: str, max_bytes: int, fmt: str = "parq
     return cap
 
 
-def sized_text_files(lines: DataFrame, path: str, max_bytes: int) -> None:
+def sized_text_files(lines: DataFrame, path: str, max_bytes: int, tasks: int | None = None) -> None:
     """Write the one text column as lines into files of at most ``max_bytes`` bytes.
 
     Lines over half of that get a file of their own; the others are put together while less than half
-    is written, so a file is larger only if a single line is.
+    is written, so a file is larger only if a single line is.  ``tasks`` of them cut and write the files;
+    give as many as made the lines, or else Spark's shuffle partitions share them, and grow with the text.
     """
     value = lines.columns[0]
     sized = lines.select(value, (F.octet_length(value) + 1).alias("_size"), F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
+    if tasks:
+        sized = sized.repartitionById(tasks, F.col("_part"))
     large = F.col("_size") * 2 > max_bytes
     before = Window.partitionBy("_part", large).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     block = F.when(large, F.col("_row")).otherwise(F.floor(F.coalesce(F.sum("_size").over(before), F.lit(0)) * 2 / max_bytes))

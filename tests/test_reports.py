@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from tablewright.operators import ordering
 from tablewright.operators.hierarchy import all_ancestors
 from tablewright.operators.joins import asof_join
 from tablewright.operators.selection import group_quantiles
@@ -48,6 +49,17 @@ def test_order_documents(spark, request, folder):
     assert got == {key: plain(name, listed) for key, name, listed in duck_rows(data_dir, orders.CUSTOMER_ORDER_DOCUMENTS_SQL)[1]}
 
 
+def test_more_orders_are_written_by_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 300)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # large tables aren't broadcast
+    try:
+        files = orders.customer_order_documents_job(spark, sf001, 100_000).inputFiles()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len({f.split("file=")[1].split("-")[0] for f in files}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_files_keep_to_their_size(spark):
     lines = ["x" * (i * 37 % 500) for i in range(3000)] + ["y" * 5000]
     out = run_folder(spark, "sized")
