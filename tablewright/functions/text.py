@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -35,9 +34,18 @@ def upper_prefix(c: str | Column, n: int = 2) -> Column:
     return F.substring(F.upper(F.nullif(_c(c), F.lit(""))), 1, n)
 
 
-def without_accents(text: str) -> str:
+def _normalizer(method: str, c: Column) -> Column:
+    """``compose`` or ``decompose`` of ICU, the Unicode library that comes with Spark; NULL becomes empty.
+
+    Spark may move the call out of a condition around it, and ICU fails on NULL.
+    """
+    return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), F.coalesce(c, F.lit("")), F.lit(False))
+
+
+def without_accents(c: str | Column) -> Column:
     """The text with accents and other marks taken off its letters; letters of their own, such as ø, stay."""
-    return unicodedata.normalize("NFC", "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn"))
+    bare = F.regexp_replace(_normalizer("decompose", _c(c)), r"\p{Mn}", "")
+    return F.when(_c(c).isNotNull(), _normalizer("compose", bare))
 
 
 def raw_tokens(c: str | Column) -> Column:

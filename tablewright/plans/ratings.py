@@ -17,7 +17,6 @@ from tablewright.operators.joins import frequent_key_values, hot_key_join
 from tablewright.operators.ordering import expand_folds as generic_expand_folds
 from tablewright.operators.ordering import expand_splits as generic_expand_splits
 from tablewright.operators.ordering import hash_fraction, holdout_assign, kfold_assign, pieces_for
-from tablewright.operators.udfs import null_safe, scalar_udf
 from tablewright.tables import read_table, run_folder, stored
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
@@ -350,12 +349,10 @@ def title_name_and_year(titles: DataFrame) -> DataFrame:
 def title_search_names(titles: DataFrame) -> DataFrame:
     """Titles whose names differ only in accents, case or spaces, under one plain name to search by.
 
-    Spark has no function that takes accents off a text, so that step runs in Python, once for each spelling.
-    A title of nothing but spaces has the empty name.
+    Accents are taken off once for each spelling.  A title of nothing but spaces has the empty name.
     """
-    plain = scalar_udf(null_safe(without_accents, default=None), "string")
     spellings = titles.groupBy("title").agg(F.count(F.lit(1)).alias("n"), F.min("item_id").alias("first_item_id"))
-    squeezed = F.trim(F.regexp_replace(F.lower(plain("title")), " +", " "))
+    squeezed = F.trim(F.regexp_replace(F.lower(without_accents("title")), " +", " "))
     return spellings.groupBy(squeezed.alias("search_name")).agg(
         F.count(F.lit(1)).alias("n_spellings"), F.sum("n").alias("n_titles"), F.min("first_item_id").alias("first_item_id")
     )

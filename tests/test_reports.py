@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from tablewright.functions.text import without_accents
 from tablewright.operators import ordering
 from tablewright.operators.hierarchy import all_ancestors
 from tablewright.operators.joins import asof_join
@@ -147,6 +148,13 @@ def test_search_names_join_spellings(spark):
     assert found == {("elan vital", 3, 4, 1), ("søren", 1, 1, 5), ("", 1, 1, 6), (None, 1, 1, 7)}
 
 
+def test_accents_go_from_composed_and_decomposed_letters(spark):
+    texts = ["\u00c5se", "A\u030ase", "\ud55c", "\u1112\u1161\u11ab", "\u00f8", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    found = [r[0] for r in df.orderBy("i").select(without_accents("t")).collect()]
+    assert found == ["Ase", "Ase", "\ud55c", "\ud55c", "\u00f8", "", None]
+
+
 def test_exchanged_events_come_in_files_of_limited_size(spark, sf001):
     back = events.events_json_exchange_job(spark, sf001, file_bytes=20_000)
     assert len(back.inputFiles()) > 1 and back.count() == spark.read.parquet(f"{sf001}/events.parquet").count()
